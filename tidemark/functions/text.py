@@ -35,7 +35,7 @@ def lenient_int(c: Column | str) -> Column:
 def parse_effective_date(c: Column | str) -> Column:
     """Day-month-year text such as ``01-MAY-2025`` or ``1-MAY-2025`` to a date;
     impossible dates (``31-FEB-2024``), other text, empty text and null give null."""
-    return F.try_to_date(col_of(c), F.lit("d-MMM-yyyy"))
+    return F.try_to_date(col_of(c), "d-MMM-yyyy")
 
 
 def parse_unit_price(c: Column | str) -> Column:
