@@ -10,8 +10,9 @@ multiplies rows beyond what the output itself holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.bids import BID_FIELDS, extract_bid_fields, reference_part_number
 from tidemark.functions.text import strip_ws
@@ -298,3 +299,96 @@ def manufacturer_information(spark: SparkSession, tables_dir: str, out_dir: str
     if not result.isEmpty():
         write_csv(result, f"{out_dir}/manufacturer_information_csv")
     return result
+
+
+# ---------------------------------------------------------------- quotes
+
+QUOTE_HEADER_DEFAULTS = {"inscor__Customer__c": None, "inscor__Reference__c": None,
+                         "inscor__Contact__c": None, "Division__c": None}
+QUOTE_LINE_COLUMNS = ["inscor__Customer_Reference_Line__c", "inscor__Quantity_Requested__c", "inscor__Lead_Time__c",
+                      "inscor__Quote_Due__c", "inscor__Product__c", "inscor__Internal_Comments_rt__c",
+                      "inscor__Customer_Quote__c"]
+KEYWORD_LENGTH = 14
+LEAD_TIME_LENGTH = 24
+PRODUCT_NAME_MAX = 80
+
+
+def row_audit_text(df: DataFrame, columns: list[str], sep: str = " | ") -> Column:
+    """All ``columns`` as text joined by ``sep``: null as '', arrays as ``['a', 'b']``.
+    Every position is kept, so the text can be split back into its fields."""
+    parts = []
+    for name in columns:
+        dtype = df.schema[name].dataType
+        c = text_array(F.col(name)) if isinstance(dtype, T.ArrayType) else F.col(name).cast("string")
+        parts.append(F.coalesce(c, F.lit("")))
+    return F.concat_ws(sep, *parts)
+
+
+def quote_from_targets(spark: SparkSession, targets: DataFrame, products: DataFrame, out_dir: str,
+                       header: dict[str, str | None] | None = None, job_prefix: str = "quote") -> DataFrame:
+    """Create missing products, one quote header and one quote line per target row.
+
+    A row's product is a live product named exactly its ref_pn. Each ref_pn with
+    no product is inserted once (keyword: first 14 characters of the description,
+    NSN from the row; a name over 80 characters fails). Rows whose product could
+    not be resolved are written to ``rejects/``. Writes ``products/``, ``header/``,
+    ``lines/``, both ledgers and ``summary/`` under ``out_dir``; returns the lines."""
+    from tidemark.operators.bulk import ObjectTable, bulk_insert, outcome_summary
+    from tidemark.operators.dedup import dedup_keep_first
+    from tidemark.plans.products import PRODUCT, live_products, save_step
+
+    audited = targets.withColumn("__audit", row_audit_text(targets, TARGET_LIST_COLUMNS))
+    write_parquet(audited, f"{out_dir}/targets")
+    audited = spark.read.parquet(f"{out_dir}/targets")
+
+    ids = live_products(products).groupBy(F.col("Name").alias("__pn")).agg(F.min("Id").alias("__pid"))
+    wanted = dedup_keep_first(audited.select("ref_pn", "parse_desc", "NSN", "bid_number"), ["ref_pn"], ["bid_number"])
+    missing = wanted.join(ids, wanted["ref_pn"] == ids["__pn"], "left_anti").select(
+        F.col("ref_pn").alias("Name"), F.substring("parse_desc", 1, KEYWORD_LENGTH).alias("inscor__Keyword__c"),
+        F.col("NSN").alias("inscor__NSN1__c"), F.col("ref_pn").alias("_row_id"))
+    created = bulk_insert(products, missing, job_id=f"{job_prefix}-products", order_col="_row_id",
+                          required=["Name"], max_lengths={"Name": PRODUCT_NAME_MAX}, obj=PRODUCT,
+                          job_time=F.current_timestamp())
+    step = save_step(spark, created, out_dir, "products")
+    new_ids = step.ledger.where(F.col("status") == "inserted").select(
+        F.col("Name").alias("__pn"), F.col("record_id").alias("__pid"))
+    name_map = ids.unionByName(new_ids)
+
+    quote = ObjectTable(name="inscor__Customer_Quote__c", id_prefix="a0Q", modified_col=None)
+    fields = dict(QUOTE_HEADER_DEFAULTS, **(header or {}))
+    header_row = spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in fields.items()],
+                                       F.lit(f"{job_prefix}-header").alias("_row_id"))
+    header_table = spark.range(0).select(F.lit(None).cast("string").alias("Id"),
+                                         *[F.lit(None).cast("string").alias(k) for k in fields],
+                                         F.lit(False).alias("IsDeleted"))
+    made = bulk_insert(header_table, header_row, job_id=f"{job_prefix}-header", order_col="_row_id", obj=quote)
+    header_step = save_step(spark, made, out_dir, "header")
+    header_id = header_step.ledger.where(F.col("status") == "inserted").select(
+        F.col("record_id").alias("inscor__Customer_Quote__c"))
+
+    resolved = audited.join(name_map, audited["ref_pn"] == name_map["__pn"], "left")
+    write_parquet(resolved.where(F.col("__pid").isNull()).select(*TARGET_LIST_COLUMNS), f"{out_dir}/rejects")
+    lines = resolved.where(F.col("__pid").isNotNull()).join(F.broadcast(header_id), F.lit(True)).select(
+        F.col("bid_number").alias("inscor__Customer_Reference_Line__c"),
+        F.col("qty_requested").cast("long").alias("inscor__Quantity_Requested__c"),
+        F.substring("lead_time", 1, LEAD_TIME_LENGTH).alias("inscor__Lead_Time__c"),
+        F.col("date_due").try_cast("timestamp").alias("inscor__Quote_Due__c"),
+        F.col("__pid").alias("inscor__Product__c"),
+        F.col("__audit").alias("inscor__Internal_Comments_rt__c"),
+        "inscor__Customer_Quote__c", F.col("bid_number").alias("_row_id"))
+    line_obj = ObjectTable(name="inscor__Customer_Quote_Line__c", id_prefix="a0R", modified_col=None)
+    line_table = lines.limit(0).drop("_row_id").select(F.lit(None).cast("string").alias("Id"), "*",
+                                                       F.lit(False).alias("IsDeleted"))
+    inserted_lines = bulk_insert(line_table, lines, job_id=f"{job_prefix}-lines", order_col="_row_id", obj=line_obj)
+    line_step = save_step(spark, inserted_lines, out_dir, "lines")
+    summary = outcome_summary(step.ledger).unionByName(outcome_summary(header_step.ledger)) \
+        .unionByName(outcome_summary(line_step.ledger))
+    write_parquet(summary, f"{out_dir}/summary")
+    return line_step.table.select(QUOTE_LINE_COLUMNS)
+
+
+def bid_to_quote(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the bid target list into products, one quote header and quote lines."""
+    out_dir = out_dir or new_run_dir(spark, "bid_to_quote")
+    targets = bid_target_list(spark, tables_dir, f"{out_dir}/target")
+    return quote_from_targets(spark, targets, read_table(spark, tables_dir, "products"), f"{out_dir}/quote")
