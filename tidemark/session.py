@@ -43,6 +43,12 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def require_case_sensitive_names(spark: SparkSession) -> None:
+    """Resolve column names case-sensitively. Change events carry both an envelope
+    ``id`` and a payload ``Id``; without this Spark cannot tell them apart."""
+    spark.conf.set("spark.sql.caseSensitive", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 
