@@ -159,7 +159,8 @@ FROM n
 BID_FIELD_EXTRACTION_SQL = _EXTRACT_SQL_BODY
 
 
-def niin_part_numbers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_part_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog item: its distinct part numbers and item names, comma-joined."""
     return niin_part_numbers(read_table(spark, tables_dir, "catalog_parts")).select(
         "NIIN", "part_numbers", "item_names")
 
@@ -205,7 +206,8 @@ GROUP BY CAGE_CODE
 """
 
 
-def live_quantity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_quantity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total marketplace quantity per part number in the allowed condition codes."""
     return live_quantity(read_table(spark, tables_dir, "offers"))
 
 

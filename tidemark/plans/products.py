@@ -99,9 +99,9 @@ def upsert_products(spark: SparkSession, products: DataFrame, batch: DataFrame,
 
 def update_products(spark: SparkSession, products: DataFrame, batch: DataFrame, out_dir: str,
                     job_id: str = "update", job_time: Column | None = None) -> StepOutput:
-    """Update the supplied columns of products matched by Id."""
-    result = bulk_update(products, batch, job_id=job_id, order_col=ROW_ID, obj=PRODUCT,
-                         job_time=job_time or F.current_timestamp())
+    """Update the supplied columns of products matched by Id. Other columns,
+    the modification time included unless ``job_time`` is given, stay as they are."""
+    result = bulk_update(products, batch, job_id=job_id, order_col=ROW_ID, obj=PRODUCT, job_time=job_time)
     return save_step(spark, result, out_dir, job_id)
 
 
@@ -114,9 +114,9 @@ def hard_delete_products(spark: SparkSession, products: DataFrame, ids: DataFram
 
 def soft_delete_products(spark: SparkSession, products: DataFrame, ids: DataFrame, out_dir: str,
                          job_id: str = "soft_delete", job_time: Column | None = None) -> StepOutput:
-    """Mark the listed live products deleted."""
-    result = bulk_soft_delete(products, ids, job_id=job_id, order_col=ROW_ID, obj=PRODUCT,
-                              job_time=job_time or F.current_timestamp())
+    """Mark the listed live products deleted; no other column changes unless
+    ``job_time`` is given for the modification time."""
+    result = bulk_soft_delete(products, ids, job_id=job_id, order_col=ROW_ID, obj=PRODUCT, job_time=job_time)
     return save_step(spark, result, out_dir, job_id)
 
 
@@ -171,6 +171,12 @@ def product_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_product_export(spark, f"{out_dir}/export", schema)
 
 
+PRODUCT_EXPORT_SQL = """
+SELECT Id, Name, BD_ExternalId__c, Manufacturer_Name__c, inscor__Keyword__c, inscor__NSN1__c FROM products
+WHERE NOT coalesce(IsDeleted, false)
+"""
+
+
 def name_conflicts(products: DataFrame) -> DataFrame:
     """Names held by two or more live products, with their ids ascending."""
     return live_products(products).groupBy("Name").agg(
