@@ -138,7 +138,11 @@ def export_products(products: DataFrame, path: str, columns: Sequence[str] = EXP
 
 
 def read_product_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files written by :func:`export_products`. A bare empty field is null and
+    a quoted empty field is empty text (the reader's null marker is a control
+    character that product text does not contain)."""
     return (spark.read.schema(schema).option("header", "true").option("escape", '"').option("multiLine", "true")
+            .option("nullValue", "\u0001").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
