@@ -46,8 +46,8 @@ def test_json_lines_keep_null_fields(spark):
     df = spark.createDataFrame([("a", None)], "x string, y string").select("x", F.struct("y").alias("s"))
     path = os.path.join(_tmp(), "out")
     write_json_lines(df, path)
-    line = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".json")][0].strip()
-    assert json.loads(line) == {"x": "a", "s": {"y": None}}
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".json"))
+    assert [json.loads(line) for line in text.splitlines() if line.strip()] == [{"x": "a", "s": {"y": None}}]
 
 
 def test_catalog_extract_header_per_file_and_wrapping(spark):
