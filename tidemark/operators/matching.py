@@ -61,7 +61,7 @@ def _prefix_candidates(forms: DataFrame, gram_col: str, edit_per_char: float, ma
     left = prefixes.select(F.col("norm").alias("a"), F.col("len").alias("la"), "g")
     right = prefixes.select(F.col("norm").alias("b"), F.col("len").alias("lb"), "g")
     pairs = left.join(right, "g").where(
-        (F.col("a") != F.col("b")) &
+        (F.col("a") < F.col("b")) &
         (F.greatest("la", "lb").cast("double") <= F.lit(max_ratio + 1e-9) * F.least("la", "lb").cast("double")))
     return pairs.select("a", "b")
 
@@ -112,7 +112,8 @@ def scored_form_pairs(forms: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     f = forms.select("norm").distinct().select(
         "norm", F.length("norm").alias("len"), sorted_tokens("norm").alias("sorted"),
         token_set("norm").alias("tokens"))
-    f = f.withColumn("grams", _trigrams("norm")).withColumn("sorted_grams", _trigrams("sorted"))
+    # Reused by every candidate path and the scoring join: checkpoint once.
+    f = f.withColumn("grams", _trigrams("norm")).withColumn("sorted_grams", _trigrams("sorted")).checkpoint()
     near = _prefix_candidates(f, "grams", _SIM_EDIT, 1 / (1 - _SIM_EDIT))
     near_sorted = _prefix_candidates(f, "sorted_grams", _SORTED_EDIT, 1 / (1 - _SORTED_EDIT))
     cands = near.unionByName(near_sorted).unionByName(_containment_candidates(f))
@@ -121,7 +122,7 @@ def scored_form_pairs(forms: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     fb = f.select(F.col("norm").alias("b"), F.col("sorted").alias("sb"), F.col("tokens").alias("tb"))
     scored = both.join(fa, "a").join(fb, "b").select(
         "a", "b", name_score(F.col("a"), F.col("b"), F.col("sa"), F.col("sb"), F.col("ta"), F.col("tb")).alias("score"))
-    kept = scored.where(F.col("score") >= threshold)
+    kept = scored.where(F.col("score") >= threshold).checkpoint()
     return kept.unionByName(kept.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
 
 
@@ -129,7 +130,7 @@ def fuzzy_matches(names: DataFrame, name_col: str, threshold: int = THRESHOLD, t
     """``(AccountName, Match, Score)``: for each distinct raw name, its best
     ``top_k`` names by score (ties: smallest name; the name itself ranks first
     among equals), with itself removed and scores below ``threshold`` dropped."""
-    forms = name_forms(names, name_col)
+    forms = name_forms(names, name_col).checkpoint()
     by_name = Window.partitionBy("norm").orderBy("name")
     smallest = forms.withColumn("i", F.row_number().over(by_name)).where(F.col("i") <= top_k).drop("i")
     pairs = scored_form_pairs(forms, threshold)

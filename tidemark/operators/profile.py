@@ -170,12 +170,11 @@ def approx_profile(df: DataFrame, columns: Sequence[str] | None = None,
     standard deviation ``rsd``) and an approximate most frequent value with its
     estimated frequency (error at most ``error_fraction`` of the row count)."""
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.count(F.col(c)).alias(f"n__{i}") for i, c in enumerate(columns)],
-                  *[F.approx_count_distinct(F.col(c), rsd).alias(f"u__{i}") for i, c in enumerate(columns)])
-    stats = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"n__{i}").cast("long").alias("count"),
-                 F.col(f"u__{i}").cast("long").alias("approx_unique"))
-        for i, c in enumerate(columns)])).alias("s")).select("s.*")
+    # One sketch per column group of the long form: a single HyperLogLog buffer per
+    # group keeps the aggregation row small (a wide row of many sketches does not).
+    stats = _text_values(df, columns).groupBy("column").agg(
+        F.count("value").cast("long").alias("count"),
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_unique"))
     heavy = heavy_values(df, columns, error_fraction)
     best = heavy.groupBy("column").agg(
         F.max_by("value", "cnt").alias("top"),
