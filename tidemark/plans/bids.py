@@ -127,6 +127,16 @@ FROM (SELECT search_id, page, unnest(result) AS b, generate_subscripts(result, 1
 """
 
 
+def bid_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bid pages that failed (an error or no result), for quarantine and refetch."""
+    return bid_feed_rejects(read_table(spark, tables_dir, "bid_pages"))
+
+
+BID_PAGE_REJECTS_SQL = """
+SELECT search_id, page, error, details FROM bid_pages WHERE error IS NOT NULL OR result IS NULL
+"""
+
+
 def bid_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven typed fields of each distinct bid, extracted by fixed text rules."""
     ext = extracted_bids(distinct_bids(_feed(spark, tables_dir)))
@@ -394,3 +404,28 @@ def bid_to_quote(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "bid_to_quote")
     targets = bid_target_list(spark, tables_dir, f"{out_dir}/target")
     return quote_from_targets(spark, targets, read_table(spark, tables_dir, "products"), f"{out_dir}/quote")
+
+
+QUOTE_SUMMARY_COLUMNS = ["job_id", "status", "error", "n"]
+
+
+def quote_outcome_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Successes and failures per job (products, header, lines) of one quote run,
+    read from the ledgers the run wrote."""
+    out_dir = out_dir or new_run_dir(spark, "quote_outcome_summary")
+    bid_to_quote(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/quote/summary").select(QUOTE_SUMMARY_COLUMNS)
+
+
+QUOTE_OUTCOME_SUMMARY_SQL = f"""
+WITH t AS ({BID_TARGET_LIST_SQL}),
+live AS (SELECT DISTINCT Name FROM products WHERE NOT coalesce(IsDeleted, false)),
+miss AS (SELECT DISTINCT ref_pn FROM t WHERE ref_pn NOT IN (SELECT Name FROM live)),
+outcomes AS (
+  SELECT 'quote-products' AS job_id, CASE WHEN length(ref_pn) > {PRODUCT_NAME_MAX} THEN 'failed' ELSE 'inserted' END
+           AS status, CASE WHEN length(ref_pn) > {PRODUCT_NAME_MAX} THEN 'TOO_LONG' END AS error FROM miss
+  UNION ALL SELECT 'quote-header', 'inserted', NULL
+  UNION ALL SELECT 'quote-lines', 'inserted', NULL FROM t
+  WHERE ref_pn IN (SELECT Name FROM live) OR ref_pn IN (SELECT ref_pn FROM miss WHERE length(ref_pn) <= {PRODUCT_NAME_MAX}))
+SELECT job_id, status, error, count(*) AS n FROM outcomes GROUP BY job_id, status, error
+"""

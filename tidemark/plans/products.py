@@ -286,6 +286,21 @@ def sync_products(spark: SparkSession, products: DataFrame, uploads: DataFrame,
     return deleted.table
 
 
+SYNC_STEPS = ["sync-insert", "sync-upsert", "sync-update", "sync-hard-delete"]
+
+
+def product_sync_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows per step, status and error code of one product sync run, read from the
+    summaries each step wrote next to its ledger."""
+    out_dir = out_dir or new_run_dir(spark, "product_sync_outcomes")
+    product_sync(spark, tables_dir, out_dir)
+    summaries = [spark.read.parquet(f"{out_dir}/{step}/summary") for step in SYNC_STEPS]
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out.select("job_id", "status", "error", F.col("n").cast("long"))
+
+
 def product_sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  label: str = DEFAULT_LABEL) -> DataFrame:
     """Run the product sync over the upload file; returns the final product table
