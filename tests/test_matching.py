@@ -64,3 +64,25 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "e"), ("c", "a")], "src string, dst string")
     out = {r.node: r.component for r in connected_components(edges).collect()}
     assert out == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d"}
+
+
+def test_connected_components_long_chain_and_union_find(spark):
+    rng = random.Random(11)
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
+    extra = [(f"m{rng.randint(0, 40):03d}", f"m{rng.randint(0, 40):03d}") for _ in range(50)]
+    edges = chain[::-1] + extra
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {n: find(n) for e in edges for n in e}
+    df = spark.createDataFrame(edges, "src string, dst string")
+    assert {r.node: r.component for r in connected_components(df).collect()} == want

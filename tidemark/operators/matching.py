@@ -162,23 +162,29 @@ def all_pairs_matches(names: DataFrame, name_col: str, threshold: int = THRESHOL
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+                         max_iterations: int = 64) -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list, where the
     component id is the smallest node of the component.
 
-    Min-label propagation: each round a node takes the smallest label among its
-    own and its neighbours'; rounds stop when no label changes. Each round's
-    labels are checkpointed to the session's checkpoint folder to bound lineage."""
+    Each round a node takes the smallest label among its own and its neighbours'
+    labels, then jumps to its label's label (pointer jumping), which halves
+    long chains each round. Rounds stop when no label changes; each round's
+    labels are checkpointed to the session's checkpoint folder to bound lineage.
+    Raises if the labels have not settled after ``max_iterations`` rounds, rather
+    than return a partial answer."""
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")) \
-        .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
+        .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))) \
+        .where(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
+    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
         pushed = both.join(labels, both["u"] == labels["node"]).select(F.col("v").alias("node"), "label")
-        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
+        spread = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
+        parent = spread.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
+        jumped = spread.join(parent, spread["label"] == parent["__p"], "left") \
+            .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label")).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"connected components did not settle within {max_iterations} rounds")
