@@ -53,12 +53,21 @@ class StepOutput:
 
 
 def save_step(spark: SparkSession, result: BulkResult, out_dir: str, step: str) -> StepOutput:
-    """Write one step's product table and ledger, and read them back."""
+    """Write one step's product table and ledger, and read them back.
+
+    Both are read back under the schema they were written with: an empty batch
+    writes no ledger files (the ledger is partitioned by ``job_id``), and the
+    step must still return an empty ledger rather than fail."""
     write_parquet(result.table, f"{out_dir}/{step}/products")
     write_parquet(result.ledger, f"{out_dir}/{step}/ledger", partition_by=["job_id"])
-    write_parquet(outcome_summary(spark.read.parquet(f"{out_dir}/{step}/ledger")), f"{out_dir}/{step}/summary")
-    return StepOutput(spark.read.parquet(f"{out_dir}/{step}/products"),
-                      spark.read.parquet(f"{out_dir}/{step}/ledger"))
+    ledger = read_back(spark, f"{out_dir}/{step}/ledger", result.ledger.schema)
+    write_parquet(outcome_summary(ledger), f"{out_dir}/{step}/summary")
+    return StepOutput(read_back(spark, f"{out_dir}/{step}/products", result.table.schema), ledger)
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table this job wrote, read under its own schema and column order."""
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def live_products(products: DataFrame) -> DataFrame:
