@@ -43,3 +43,16 @@ def test_no_python_evaluation_in_extraction_and_joins(spark):
 def test_fuzzy_matching_has_no_cartesian_product(spark):
     plan = _plan(accounts.account_fuzzy_duplicates(spark, tables_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_fuzzy_top_k_is_cut_before_each_shuffle(spark):
+    """Each best-k window keeps k rows per key inside every map task before the
+    exchange, so a name with a huge number of partners ships only k rows per task."""
+    plan = _plan(accounts.account_fuzzy_duplicates(spark, tables_dir("sf0.001")))
+    lines = plan.splitlines()
+    windows = [i for i, line in enumerate(lines) if line.strip().startswith("+- Window (")]
+    assert windows
+    for i in windows:
+        below = [line.strip() for line in lines[i + 1:i + 5]]
+        assert any("WindowGroupLimit" in line for line in below[:2])
+        assert any("Exchange" in line for line in below) and sum("WindowGroupLimit" in x for x in below) == 2
