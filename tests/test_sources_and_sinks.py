@@ -12,6 +12,9 @@ from tidemark.plans.products import ROUND_TRIP_CSV, read_product_export
 from tidemark.sources.documents import ACCOUNT_DOC_SCHEMA, flatten_accounts, read_account_docs_json
 from tidemark.sources.feeds import read_catalog_extract
 from tidemark.sources.sinks import write_csv, write_json_lines
+from tidemark.sources.tables import read_csv_table, read_table
+
+from conftest import data_root
 
 
 def _tmp():
@@ -76,3 +79,16 @@ def test_account_documents_from_json(spark):
         ("d1", 0, "A", None, "Vendor", "Hot", None, None, "1", None),
         ("d1", 1, None, None, None, None, "C", "CA", None, None)]
     assert read_account_docs_json(spark, root).schema == ACCOUNT_DOC_SCHEMA
+
+
+def test_contacts_csv_round_trip_keeps_text_and_reads_blank_as_null(spark):
+    src = read_table(spark, os.path.join(data_root(), "odd"), "contacts")
+    # A made-up row with a comma, quotes, a line break and leading zeros.
+    odd = spark.createDataFrame([tuple(["0042", 'say "hi", then\nleave', " x "] + [None] * (len(src.columns) - 3))],
+                                src.schema)
+    both = src.unionByName(odd)
+    path = os.path.join(_tmp(), "contacts_csv")
+    write_csv(both, path)
+    back = read_csv_table(spark, path, both.columns)
+    want = sorted((tuple(None if v == "" else v for v in r) for r in both.collect()), key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == want

@@ -7,8 +7,11 @@ zero-padded prices) stay text and keep their leading zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROW_ID = "_row_id"
 
@@ -38,3 +41,17 @@ def read_table_with_identity(spark: SparkSession, tables_dir: str, name: str,
     """Read a table and add ``column`` holding :func:`row_identity`."""
     df = read_table(spark, tables_dir, name)
     return df.withColumn(column, row_identity())
+
+
+def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read headed CSV files (a file or a folder of them) as an all-text table.
+
+    The schema is given, never inferred: inference is an extra pass over the
+    data, and it would turn identifiers with leading zeros into numbers. Fields
+    are matched to ``columns`` by position (the header line is skipped); empty
+    fields are null, surrounding spaces are kept, quoted fields may span lines."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+            .option("multiLine", "true").option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
