@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from tidemark.session import build_session
+from tidemark.session import build_session, default_checkpoint_dir
 
 
 def data_root() -> str:
@@ -23,13 +23,10 @@ def tables_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session(
-        "tidemark-tests", master="local[4]", shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": checkpoint_dir, "spark.driver.memory": "6g"})
+    session = build_session("tidemark-tests", master="local[4]", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    default_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 

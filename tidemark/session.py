@@ -64,6 +64,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def default_checkpoint_dir(spark: SparkSession, folder: str) -> str:
+    """Use ``folder`` for checkpoints and job outputs only where the session names
+    no checkpoint folder (a local run or a test); a cluster's setting is kept.
+    Returns the folder in use."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(folder)
+    return shared_root(spark)
+
+
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, never-before-used output folder for one run of ``job_name``."""
     return f"{shared_root(spark)}/tidemark/{job_name}/run-{uuid.uuid4().hex}"
