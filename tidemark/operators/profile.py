@@ -77,8 +77,7 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     ladder = [i / buckets for i in range(1, buckets)]
     # The cut list is one row; attaching it is a broadcast of that single row.
     cuts = counts.agg(F.percentile_approx("v", ladder, 10 * buckets).alias("cuts"))
-    placed = counts.join(F.broadcast(cuts), F.lit(True)) \
-        .withColumn("b", F.size(F.filter("cuts", lambda x: x < F.col("v")))).drop("cuts")
+    placed = _bucket_by_cuts(counts.join(F.broadcast(cuts), F.lit(True)), buckets - 1).drop("cuts")
     totals = placed.groupBy("b").agg(F.sum("c").alias("bc"))
     whole = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("b", F.coalesce(F.sum("bc").over(whole), F.lit(0)).alias("off"),
@@ -109,6 +108,21 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     return one
 
 
+def _bucket_by_cuts(df: DataFrame, n_cuts: int) -> DataFrame:
+    """Add ``b``: how many of the ascending ``cuts`` lie below ``v``, found by a
+    binary search of about log2(n_cuts) generated-code steps per row rather than a
+    scan of every cut. Each step is its own projection, so no step's expression
+    is repeated inside the next."""
+    df = df.withColumn("b", F.lit(0))
+    step = 1 << max(n_cuts.bit_length() - 1, 0)
+    while step >= 1:
+        probe = F.try_element_at(F.col("cuts"), F.col("b") + step)
+        below = F.coalesce(probe < F.col("v"), F.lit(False))
+        df = df.withColumn("b", F.col("b") + F.when(below, F.lit(step)).otherwise(F.lit(0)))
+        step //= 2
+    return df
+
+
 def numeric_profile(values: DataFrame, value_col: str) -> DataFrame:
     """count, mean, std (sample), min, q25, median, q75 and max of a numeric column,
     as doubles; nulls are excluded. Quartiles are exact (:func:`exact_quantiles`)."""
@@ -118,9 +132,11 @@ def numeric_profile(values: DataFrame, value_col: str) -> DataFrame:
         F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"),
         F.min(x).alias("min"), F.max(x).alias("max"))
     quart = exact_quantiles(values.select(F.col(value_col).alias("x")), "x", [0.25, 0.5, 0.75])
-    return moments.select(
-        "count", "mean", "std", "min", quart.select("q0").scalar().alias("q25"),
-        quart.select("q1").scalar().alias("median"), quart.select("q2").scalar().alias("q75"), "max")
+    # Both sides are single rows; the quantile plan runs once for all three.
+    one = F.lit(0)
+    both = moments.withColumn("__k", one).join(quart.withColumn("__k", one), "__k")
+    return both.select("count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
+                       F.col("q2").alias("q75"), "max")
 
 
 HEAVY_SCHEMA = T.StructType([
