@@ -141,3 +141,34 @@ def test_clusters_match_union_find_over_the_pairs(spark, tables):
            for r in accounts.duplicate_clusters(spark.createDataFrame(
                pairs, "AccountName string, Match string")).collect()} if pairs else {}
     assert got == want
+
+
+def test_quote_lines_point_at_products_named_by_their_part_numbers(spark, tables):
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = bids.bid_to_quote(spark, tables, out_dir).collect()
+    targets = {r.bid_number: r for r in spark.read.parquet(f"{out_dir}/quote/targets").collect()}
+    before = read_table(spark, tables, "products")
+    live = collections.defaultdict(set)
+    for r in before.collect():
+        if not r.IsDeleted:
+            live[r.Name].add(r.Id)
+    after = {r.Id: r for r in spark.read.parquet(f"{out_dir}/quote/products/products").collect()}
+    old_ids = {r.Id for r in before.select("Id").collect()}
+
+    new_names = {ref for ref in {t.ref_pn for t in targets.values()} if ref not in live}
+    created = {r.Id: r.Name for r in after.values() if r.Id not in old_ids}
+    assert sorted(created.values()) == sorted(n for n in new_names if len(n) <= bids.PRODUCT_NAME_MAX)
+
+    want_lines = {b for b, t in targets.items() if t.ref_pn in live or len(t.ref_pn) <= bids.PRODUCT_NAME_MAX}
+    assert sorted(r.inscor__Customer_Reference_Line__c for r in lines) == sorted(want_lines)
+    rejects = {r.bid_number for r in spark.read.parquet(f"{out_dir}/quote/rejects").collect()}
+    assert rejects == set(targets) - want_lines
+    assert len({r.inscor__Customer_Quote__c for r in lines}) <= 1
+    for r in lines:
+        t = targets[r.inscor__Customer_Reference_Line__c]
+        pid = r.inscor__Product__c
+        assert pid in live.get(t.ref_pn, set()) or created.get(pid) == t.ref_pn
+        assert r.inscor__Quantity_Requested__c == t.qty_requested
+        assert r.inscor__Lead_Time__c == t.lead_time[:24]
+        assert r.inscor__Internal_Comments_rt__c == t["__audit"]
+        assert r.inscor__Customer_Quote__c is not None
