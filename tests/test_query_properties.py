@@ -172,3 +172,20 @@ def test_quote_lines_point_at_products_named_by_their_part_numbers(spark, tables
         assert r.inscor__Lead_Time__c == t.lead_time[:24]
         assert r.inscor__Internal_Comments_rt__c == t["__audit"]
         assert r.inscor__Customer_Quote__c is not None
+
+
+def test_sync_outcomes_count_every_batch_row_once(spark, tables):
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    totals = collections.Counter()
+    for r in products.product_sync_outcomes(spark, tables, out_dir).collect():
+        assert r.status in {"inserted", "updated", "deleted", "failed"}
+        assert (r.error is None) == (r.status != "failed")
+        totals[r.job_id] += r.n
+    uploads = read_table(spark, tables, "part_uploads").select("part_number").collect()
+    part_numbers = {r.part_number for r in uploads}
+    assert totals["sync-insert"] == len(part_numbers)
+    assert totals["sync-upsert"] == len(part_numbers) + len(products.SYNC_EXTRA_RECORDS)
+    touched = spark.read.parquet(f"{out_dir}/sync-touched").select("Id").collect()
+    assert totals["sync-hard-delete"] == len(touched)
+    deleted = spark.read.parquet(f"{out_dir}/sync-hard-delete/ledger")
+    assert {r.status for r in deleted.select("status").collect()} <= {"deleted"}
