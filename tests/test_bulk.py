@@ -36,10 +36,10 @@ def test_insert_checks_in_order_and_one_ledger_row_per_batch_row(spark):
     assert res.table.count() == 6 and res.table.select("Id").distinct().count() == 6
 
 
-def test_insert_ids_are_stable_across_runs(spark):
+def test_insert_ids_of_one_run_do_not_depend_on_partitions(spark):
     batch = spark.createDataFrame([("N1", 10, "r1")], "Name string, Ext bigint, ord string")
-    a = bulk_insert(_target(spark), batch, job_id="j", order_col="ord").ledger.first().record_id
-    b = bulk_insert(_target(spark), batch.repartition(3), job_id="j", order_col="ord").ledger.first().record_id
+    a = bulk_insert(_target(spark), batch, job_id="j", order_col="ord", run_id="r").ledger.first().record_id
+    b = bulk_insert(_target(spark), batch.repartition(3), job_id="j", order_col="ord", run_id="r").ledger.first().record_id
     assert a == b
 
 
@@ -83,3 +83,14 @@ def test_deletes(spark):
         ("01t000000000002QAA", None), ("01t000000000002QAA", "DUPLICATE_IN_BATCH"),
         ("01t000000000003QAA", "NOT_FOUND"), ("x", "NOT_FOUND")], key=str)
     assert _rows(soft.table.where(F.col("IsDeleted")), "Id") == [("01t000000000002QAA",), ("01t000000000003QAA",)]
+
+
+def test_new_ids_never_repeat_between_runs_but_do_within_one(spark):
+    target = spark.createDataFrame([], "Id string, Name string, IsDeleted boolean, LastModifiedDate timestamp")
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "Name string, n int")
+
+    def ids(run_id=None):
+        return [r.record_id for r in bulk_insert(target, batch, job_id="load", order_col="n", run_id=run_id).ledger.collect()]
+
+    assert len({*ids(), *ids()}) == 4
+    assert ids("r1") == ids("r1") != ids("r2")

@@ -90,7 +90,7 @@ def test_scalar_parsers(spark):
                      lenient_int("q").alias("q")).collect()
     assert [tuple(r) for r in rows] == [
         (dt.date(2025, 5, 1), decimal.Decimal("1234.56"), 12), (None, None, 0), (None, None, 0),
-        (dt.date(2020, 1, 5), decimal.Decimal("7.00"), -3)]
+        (None, decimal.Decimal("7.00"), -3)]
 
 
 def test_strip_removes_tabs_and_newlines(spark):
@@ -126,6 +126,9 @@ def test_latest_price_ties_nulls_and_invalid_dates(spark):
     out = {r.NIIN: (r.EFFECTIVE_DATE, r.UNIT_PRICE) for r in latest_price(prices).collect()}
     assert out == {"A": (dt.date(2025, 5, 1), decimal.Decimal("12.00")),
                    "B": (dt.date(2020, 1, 1), None), "C": (None, None)}
+    out = {r.NIIN: (r.EFFECTIVE_DATE, r.UNIT_PRICE) for r in latest_price(prices, priced_first=True).collect()}
+    assert out == {"A": (dt.date(2025, 5, 1), decimal.Decimal("12.00")),
+                   "B": (None, decimal.Decimal("5.00")), "C": (None, None)}
 
 
 def test_live_quantity_rules(spark):

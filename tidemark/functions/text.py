@@ -27,23 +27,26 @@ def blank_to_null(c: Column | str) -> Column:
 
 def lenient_int(c: Column | str) -> Column:
     """Integer value of text that is an optional sign followed by ASCII digits
-    (after stripping white space); 0 for anything else ('RQST', '1.5', '', null)."""
+    (after stripping white space); 0 for anything else ('RQST', '1.5', '', null) and
+    for more digits than a BIGINT holds."""
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("long")).otherwise(F.lit(0)).cast("long")
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), F.coalesce(s.try_cast("long"), F.lit(0))).otherwise(F.lit(0)).cast("long")
 
 
 def parse_effective_date(c: Column | str) -> Column:
     """Day-month-year text such as ``01-MAY-2025`` or ``1-MAY-2025`` to a date;
-    impossible dates (``31-FEB-2024``), other text, empty text and null give null."""
-    return F.try_to_date(col_of(c), "d-MMM-yyyy")
+    the month is in capitals. Impossible dates (``31-FEB-2024``), other text, empty text
+    and null give null."""
+    text = col_of(c)
+    return F.when(text.rlike(r"^[0-9]{1,2}-[A-Z]{3}-[0-9]{4}$"), F.try_to_date(text, "d-MMM-yyyy"))
 
 
-def parse_unit_price(c: Column | str) -> Column:
-    """Zero-padded decimal text such as ``000001234.56`` to DECIMAL(11,2);
-    blank or non-numeric text gives null."""
+def parse_unit_price(c: Column | str, kind: str = "decimal(11,2)") -> Column:
+    """Zero-padded decimal text such as ``000001234.56`` to ``kind``;
+    blank or non-numeric text, and a price too large for the type, gives null."""
     s = strip_ws(c)
     ok = s.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
-    return F.when(ok, s.try_cast("decimal(38,10)")).cast("decimal(11,2)")
+    return F.when(ok, s.try_cast("decimal(38,10)")).try_cast(kind)
 
 
 def map_values(c: Column | str, mapping: Mapping[str, str], default: str) -> Column:

@@ -20,6 +20,7 @@ same ids.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -56,10 +57,11 @@ class BulkResult:
     ledger: DataFrame
 
 
-def new_record_id(obj: ObjectTable, job_id: str, order: Column) -> Column:
+def new_record_id(obj: ObjectTable, job_id: str, run_id: str, order: Column) -> Column:
     """An 18-character id: the object prefix and 15 characters (90 bits) of the
-    SHA-256 of object name, job id and row order."""
-    digest = F.base64(F.unhex(F.sha2(F.concat_ws("|", F.lit(obj.name), F.lit(job_id), order.cast("string")), 256)))
+    SHA-256 of object name, job id, run id and row order. A repeated task of one run
+    gives the same id; another run never does."""
+    digest = F.base64(F.unhex(F.sha2(F.concat_ws("|", F.lit(obj.name), F.lit(job_id), F.lit(run_id), order.cast("string")), 256)))
     body = F.translate(F.substring(digest, 1, 15), "+/", "-_")
     return F.concat(F.lit(obj.id_prefix), body)
 
@@ -121,8 +123,8 @@ def _as_target_rows(rows: DataFrame, target: DataFrame, obj: ObjectTable, job_ti
 def bulk_insert(target: DataFrame, batch: DataFrame, *, job_id: str, order_col: str,
                 required: Sequence[str] = (), max_lengths: Mapping[str, int] | None = None,
                 unique_key: str | None = None, obj: ObjectTable = ObjectTable(),
-                job_time: Column | None = None) -> BulkResult:
-    """Insert batch rows as new objects.
+                job_time: Column | None = None, run_id: str | None = None) -> BulkResult:
+    """Insert batch rows as new objects. ``run_id`` is fresh unless given.
 
     A row fails ``REQUIRED`` when a ``required`` column is blank, ``TOO_LONG``
     when a text exceeds ``max_lengths``; with ``unique_key``, a later valid row
@@ -138,7 +140,7 @@ def bulk_insert(target: DataFrame, batch: DataFrame, *, job_id: str, order_col:
         rows = rows.join(live_keys, rows[unique_key] == live_keys["__lk"], "left") \
             .withColumn("__err", F.when(F.col("__err").isNull() & F.col("__lk").isNotNull(),
                                         F.lit(ALREADY_EXISTS)).otherwise(F.col("__err"))).drop("__lk")
-    rows = rows.withColumn("__rid", new_record_id(obj, job_id, F.col(order_col)))
+    rows = rows.withColumn("__rid", new_record_id(obj, job_id, run_id or uuid.uuid4().hex, F.col(order_col)))
     ledger = _ledger(rows, batch_cols, job_id, STATUS_INSERTED)
     inserted = _as_target_rows(rows.where(F.col("__err").isNull()), target, obj, job_time)
     return BulkResult(target.unionByName(inserted), ledger)
@@ -146,8 +148,9 @@ def bulk_insert(target: DataFrame, batch: DataFrame, *, job_id: str, order_col:
 
 def bulk_upsert(target: DataFrame, batch: DataFrame, *, key: str, update_cols: Sequence[str],
                 job_id: str, order_col: str, obj: ObjectTable = ObjectTable(),
-                job_time: Column | None = None) -> BulkResult:
+                job_time: Column | None = None, run_id: str | None = None) -> BulkResult:
     """Update live objects whose ``key`` matches a batch row, else insert it.
+    ``run_id`` is fresh unless given.
 
     Null keys fail ``REQUIRED``; a later row with a key already seen fails
     ``DUPLICATE_IN_BATCH``. A matching batch row updates every live object with
@@ -160,7 +163,7 @@ def bulk_upsert(target: DataFrame, batch: DataFrame, *, key: str, update_cols: S
     live = target.where(_live(target, obj))
     matches = live.groupBy(F.col(key).alias("__mk")).agg(F.min(obj.id_col).alias("__mid"))
     rows = rows.join(matches, rows[key] == matches["__mk"], "left").drop("__mk")
-    rows = rows.withColumn("__rid", F.coalesce(F.col("__mid"), new_record_id(obj, job_id, F.col(order_col))))
+    rows = rows.withColumn("__rid", F.coalesce(F.col("__mid"), new_record_id(obj, job_id, run_id or uuid.uuid4().hex, F.col(order_col))))
     rows = rows.withColumn("__op", F.when(F.col("__err").isNotNull(), F.lit(None))
                            .when(F.col("__mid").isNotNull(), F.lit(STATUS_UPDATED))
                            .otherwise(F.lit(STATUS_INSERTED)))

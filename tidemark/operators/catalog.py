@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import lenient_int, parse_effective_date, parse_unit_price
-from tidemark.operators.joins import broadcast_if_bounded
 
 # Marketplace condition codes whose offers count toward live quantity.
 LIVE_CONDITION_CODES = ["SV", "NS", "NE", "FN", "RP", "RD"]
-# Company reference table bound for an explicit broadcast (it does not grow with the data).
-COMPANY_BROADCAST_ROWS = 2_000_000
 
 
 def distinct_joined(values: str, sep: str = ",") -> Column:
@@ -40,12 +37,14 @@ def parsed_prices(prices: DataFrame) -> DataFrame:
                          parse_effective_date("EFFECTIVE_DATE").alias("EFFECTIVE_DATE"))
 
 
-def latest_price(prices: DataFrame) -> DataFrame:
+def latest_price(prices: DataFrame, priced_first: bool = False) -> DataFrame:
     """Per NIIN: the greatest valid date and the largest price on that date (when
     no date is valid: null date and the largest price). ``max`` over the struct
-    (date, price) orders nulls first, which is exactly that rule."""
+    (date, price) orders nulls first, which is exactly that rule. With
+    ``priced_first`` a row without a price only counts for items that have no other."""
+    rank = [F.col("UNIT_PRICE").isNotNull().alias("priced")] if priced_first else []
     best = parsed_prices(prices).groupBy("NIIN").agg(
-        F.max(F.struct("EFFECTIVE_DATE", "UNIT_PRICE")).alias("b"))
+        F.max(F.struct(*rank, "EFFECTIVE_DATE", "UNIT_PRICE")).alias("b"))
     return best.select("NIIN", "b.EFFECTIVE_DATE", "b.UNIT_PRICE")
 
 
@@ -55,7 +54,7 @@ def supplier_rows(parts: DataFrame, companies: DataFrame, prices: DataFrame) ->
     Part rows are left-joined to companies on CAGE_CODE (unknown codes give null
     COMPANY and CAGE_STATUS and form one group) and reduced to one row per company
     of each item; then the item's latest price is attached."""
-    comp = broadcast_if_bounded(companies.select("CAGE_CODE", "COMPANY", "CAGE_STATUS"), COMPANY_BROADCAST_ROWS)
+    comp = companies.select("CAGE_CODE", "COMPANY", "CAGE_STATUS")
     rows = parts.select("PART_NUMBER", "ITEM_NAME", "FSC", "NIIN", "CAGE_CODE").join(comp, "CAGE_CODE", "left")
     one = rows.groupBy("NIIN", "COMPANY").agg(
         F.min(F.struct("PART_NUMBER", "CAGE_CODE", "ITEM_NAME", "FSC", "CAGE_STATUS")).alias("r"))
@@ -69,7 +68,7 @@ def unknown_cage_codes(parts: DataFrame, companies: DataFrame) -> DataFrame:
     """CAGE codes used by catalog rows but absent from the company table, with
     their catalog row counts (counted before the anti-join)."""
     counts = parts.groupBy("CAGE_CODE").agg(F.count(F.lit(1)).alias("n"))
-    comp = broadcast_if_bounded(companies.select("CAGE_CODE"), COMPANY_BROADCAST_ROWS)
+    comp = companies.select("CAGE_CODE")
     return counts.join(comp, "CAGE_CODE", "left_anti")
 
 

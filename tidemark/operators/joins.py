@@ -70,12 +70,3 @@ def _keyed(left: DataFrame, right: DataFrame, keys: Sequence[str],
         c = left[k].eqNullSafe(r[t])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave the join
-    to the planner. Meant for reference tables whose size does not grow with the
-    data; the count is one cheap scan of that small table."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

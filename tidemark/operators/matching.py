@@ -10,7 +10,7 @@ missed and no all-pairs comparison is made:
 * token-set containment: the contained name's rarest token occurs in the other;
 * text containment: the shorter name's rarest trigram occurs in the longer, and
   names under three characters are looked up among the short substrings of
-  names at most eight times longer (a fixed, small key space, broadcast).
+  names at most eight times longer.
 
 Matching is done on distinct normalized forms; raw names that normalize alike
 score 100 with each other. Each form keeps its five best partner names, so a raw
@@ -92,8 +92,7 @@ def _containment_candidates(forms: DataFrame) -> DataFrame:
         (F.col("a") != F.col("b")) & (F.col("lb").cast("double") >= F.lit(NEAR_RATIO) * F.col("la")) &
         (F.col("lb").cast("double") <= F.lit(FAR_RATIO) * F.col("la")))
 
-    # Forms of one or two characters: a fixed key space (at most a few thousand
-    # strings), so the probe side is broadcast.
+    # Forms of one or two characters are looked up among the short substrings of short names.
     short = forms.where(F.col("len") <= SHORT_NAME).select(F.col("norm").alias("a"), F.col("len").alias("la"))
     max_len = int(FAR_RATIO * SHORT_NAME)
     hosts = forms.where(F.col("len") <= max_len).select(
@@ -101,7 +100,7 @@ def _containment_candidates(forms: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(SHORT_NAME)), lambda n: F.transform(
             F.sequence(F.lit(1), F.greatest(F.length("norm") - n + 1, F.lit(1))),
             lambda i: F.substring(F.col("norm"), i, n)))))).alias("a"))
-    by_short = hosts.join(F.broadcast(short), "a").where(
+    by_short = hosts.join(short, "a").where(
         (F.col("a") != F.col("b")) & (F.col("lb").cast("double") >= F.lit(NEAR_RATIO) * F.col("la")) &
         (F.col("lb").cast("double") <= F.lit(FAR_RATIO) * F.col("la")))
     return by_token.select("a", "b").unionByName(by_gram.select("a", "b")).unionByName(by_short.select("a", "b"))

@@ -18,7 +18,6 @@ from tidemark.functions.bids import BID_FIELDS, extract_bid_fields, reference_pa
 from tidemark.functions.text import strip_ws
 from tidemark.operators.catalog import latest_price, live_quantity, niin_part_numbers, supplier_rows, \
     unknown_cage_codes as unknown_codes_frame
-from tidemark.operators.joins import broadcast_if_bounded
 from tidemark.session import new_run_dir
 from tidemark.sources.feeds import bid_feed_rejects, bid_feed_rows
 from tidemark.sources.sinks import text_array, write_csv, write_parquet
@@ -46,13 +45,17 @@ def extracted_bids(bids: DataFrame) -> DataFrame:
 
 
 def target_list(bids: DataFrame, parts: DataFrame, offers: DataFrame) -> DataFrame:
-    """One enriched target-list row per distinct bid.
+    """One enriched target-list row per distinct bid, by fields extracted from its text."""
+    return target_rows(extracted_bids(distinct_bids(bids)), parts, offers)
+
+
+def target_rows(ext: DataFrame, parts: DataFrame, offers: DataFrame) -> DataFrame:
+    """One enriched target-list row per row of extracted fields, whoever extracted them.
 
     flis_pn / flis_desc are the item's distinct catalog part numbers and item
     names (ascending, comma-joined; '' when unknown); ref_pn is the parsed part
     number, else the first catalog one, else 'NO PART NUMBER'; num_qty_on_pb is
     the live marketplace quantity of ref_pn (0 when there are no offers)."""
-    ext = extracted_bids(distinct_bids(bids))
     items = niin_part_numbers(parts).withColumnRenamed("NIIN", "__item")
     with_items = ext.join(items, (ext["niin"] == items["__item"]) & (ext["niin"] != ""), "left")
     flis_pn = F.coalesce(F.col("part_numbers"), F.lit(""))
@@ -96,7 +99,7 @@ def item_supplier_count_rows(bids: DataFrame, parts: DataFrame, companies: DataF
     companies supplying it and distinct part numbers."""
     ext = extracted_bids(distinct_bids(bids)).where(F.col("niin") != "")
     asked = ext.groupBy(F.col("niin").alias("NIIN")).agg(F.count_distinct("bid_number").alias("bids"))
-    comp = broadcast_if_bounded(companies.select("CAGE_CODE", "COMPANY"), 2_000_000)
+    comp = companies.select("CAGE_CODE", "COMPANY")
     per_item = parts.select("NIIN", "PART_NUMBER", "CAGE_CODE").join(comp, "CAGE_CODE", "left") \
         .groupBy("NIIN").agg(F.count_distinct("COMPANY").alias("companies"),
                              F.count_distinct("PART_NUMBER").alias("part_numbers"))
@@ -184,7 +187,7 @@ FROM catalog_parts GROUP BY NIIN
 
 def latest_price_per_niin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest effective unit price of each catalog item."""
-    return latest_price(read_table(spark, tables_dir, "catalog_prices"))
+    return latest_price(read_table(spark, tables_dir, "catalog_prices"), priced_first=True)
 
 
 _PRICE_SQL = r"""
@@ -198,7 +201,7 @@ LATEST_PRICE_PER_NIIN_SQL = f"""
 WITH p AS ({_PRICE_SQL})
 SELECT NIIN, EFFECTIVE_DATE, UNIT_PRICE FROM (
   SELECT NIIN, d AS EFFECTIVE_DATE, price AS UNIT_PRICE,
-         row_number() OVER (PARTITION BY NIIN ORDER BY d DESC NULLS LAST, price DESC NULLS LAST) AS rn FROM p)
+         row_number() OVER (PARTITION BY NIIN ORDER BY price IS NULL, d DESC NULLS LAST, price DESC NULLS LAST) AS rn FROM p)
 WHERE rn = 1
 """
 
@@ -258,6 +261,21 @@ SELECT a.NIIN, a.bids, p.companies, p.part_numbers FROM a JOIN p ON a.NIIN = p.N
 """
 
 
+def bid_target_list_from_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Target-list rows of the bids whose fields a person or a model has already extracted.
+
+    Bids without such fields have no row. Writes ``target_list/`` (Parquet, the returned
+    table) and ``target_list_csv/`` (headed CSV)."""
+    out_dir = out_dir or new_run_dir(spark, "bid_target_list_from_fields")
+    bids = read_table(spark, tables_dir, "bid_texts_labeled").where(F.col("fields").isNotNull()) \
+        .select(F.col("bidNumber").alias("bid_number"), "postedDate", "dueDate", "PSCCode", "setAside", "fields.*")
+    rows = target_rows(bids, read_table(spark, tables_dir, "catalog_parts"), read_table(spark, tables_dir, "offers"))
+    write_parquet(rows, f"{out_dir}/target_list")
+    result = spark.read.parquet(f"{out_dir}/target_list")
+    write_csv(result, f"{out_dir}/target_list_csv")
+    return result
+
+
 def bid_target_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every landed bid as one enriched target-list row.
 

@@ -251,6 +251,22 @@ FROM j WHERE Rating IS NOT NULL GROUP BY Region
 """
 
 
+def account_region_rating_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each rating among the rated accounts of each billing region, zero-filled wide table."""
+    rated = _accounts(spark, tables_dir).where(F.col("Rating").isNotNull())
+    counts = rated.select(region_of("BillingState").alias("Region"), "Rating").groupBy("Region", "Rating").agg(F.count(F.lit(1)).alias("n"))
+    return share_matrix(counts, "Region", "Rating", "n", RATINGS)
+
+
+ACCOUNT_REGION_RATING_SHARES_SQL = f"""
+SELECT {_REGION_SQL.replace('MailingState', 'BillingState')} AS Region,
+       count(*) FILTER (WHERE Rating = 'Cold') / count(*)::DOUBLE AS Cold,
+       count(*) FILTER (WHERE Rating = 'Hot') / count(*)::DOUBLE AS Hot,
+       count(*) FILTER (WHERE Rating = 'Warm') / count(*)::DOUBLE AS Warm
+FROM accounts WHERE Rating IS NOT NULL GROUP BY 1
+"""
+
+
 def distinct_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts with exactly repeated rows removed."""
     return distinct_rows(_contacts(spark, tables_dir))

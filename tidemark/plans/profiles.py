@@ -71,7 +71,7 @@ def heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01,
 def price_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of catalog unit prices."""
     prices = read_table(spark, tables_dir, "catalog_prices").select(
-        parse_unit_price("UNIT_PRICE").alias("price"))
+        parse_unit_price("UNIT_PRICE", "decimal(28,2)").alias("price"))
     return numeric_profile(prices, "price")
 
 
