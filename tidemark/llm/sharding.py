@@ -2,7 +2,7 @@
 
 Equal texts form a group, and a group stays in one shard. Groups are placed from the
 largest down, each in the shard whose free capacity has the greatest dot product with
-the group's own vector. A group too large for that is cut into pieces first.
+the group's own vector, both in proportion to what is still to be placed. A group too large for that is cut into pieces first.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from tidemark.sources.tables import read_table
 
 #: A group of over this part of a shard is cut into pieces. At most N_SHARDS times as many groups can be.
 PIECES_PER_SHARD = 4
+#: Weights of bytes, words and rows in the dot product. Bytes come first: they are to be near equal.
+WEIGHTS = (64, 1, 1)
 #: Groups packed by one task. Each task packs its groups evenly over all shards.
 TASK_GROUPS = 100_000
 _GROUP = ["text_hash", "text_crc32", "size", "piece"]
@@ -24,16 +26,17 @@ _GROUP = ["text_hash", "text_crc32", "size", "piece"]
 
 def _packer(n_shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def pack(groups: pd.DataFrame) -> pd.DataFrame:
-        groups = groups.sort_values(["bytes", "words", "rows", *_GROUP], ascending=False, ignore_index=True)
-        vectors = groups[["bytes", "words", "rows"]].astype(float)
-        vectors = (vectors / vectors.sum().clip(lower=1) * n_shards).to_numpy().tolist()
+        totals = groups[["bytes", "words", "rows"]].sum().clip(lower=1)
+        parts = groups[["bytes", "words", "rows"]] / totals * n_shards
+        groups = groups.assign(largest=parts.max(axis=1)).sort_values(["largest", *_GROUP], ascending=False)
         free = [[1.0, 1.0, 1.0] for _ in range(n_shards)]
+        left = [float(n_shards)] * 3
         shards = []
-        for size, words, rows in vectors:
-            best = max(range(n_shards), key=lambda s: size * free[s][0] + words * free[s][1] + rows * free[s][2])
-            free[best][0] -= size
-            free[best][1] -= words
-            free[best][2] -= rows
+        for vector in parts.loc[groups.index].to_numpy().tolist():
+            scaled = [weight * part / max(rest, 1e-9) ** 2 for weight, part, rest in zip(WEIGHTS, vector, left)]
+            best = max(range(n_shards), key=lambda s: scaled[0] * free[s][0] + scaled[1] * free[s][1] + scaled[2] * free[s][2])
+            free[best] = [room - part for room, part in zip(free[best], vector)]
+            left = [rest - part for rest, part in zip(left, vector)]
             shards.append(best)
         return groups[_GROUP].assign(shard=shards)
 
