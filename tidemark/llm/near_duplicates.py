@@ -40,6 +40,8 @@ NUMERATOR, DENOMINATOR = 3, 4
 SCREEN_SIXTEENTHS = 5
 #: Longest step of a prefix: the largest number of matches that a document asks for.
 MAX_MATCHES = 6
+#: Cost of comparing two whole sets, in matches of single shingles.
+VERIFY_COST = 20
 #: Shingles handled by one task of an exchange.
 TASK_SHINGLES = 1_000_000
 
@@ -183,28 +185,32 @@ def choose_prefix(n: int, frequencies: np.ndarray) -> tuple[int, int]:
     """How many of a set's ``n`` shingles, rarest first, to look up, and how many matches to ask for.
 
     ``frequencies`` are those of its shared shingles, ascending; the others come first.
-    Asking for k matches takes a prefix k - 1 longer. At most (sum of frequencies) / k
-    other sets can share k of its shingles, which estimates the candidates to verify."""
+    Asking for k matches takes a prefix k - 1 longer. Each shared shingle meets as many sets as
+    its frequency says, and at most (sum of frequencies) / k sets share k of them and go on
+    to verification. The estimate takes partners to be of the set's own size."""
     own = n - len(frequencies)
-    shortest = n - -(-NUMERATOR * n // DENOMINATOR)
     total = np.concatenate(([0], np.cumsum(frequencies)))
-    looked_up = [max(0, min(len(frequencies), shortest + k - own)) for k in range(1, MAX_MATCHES + 1)]
-    cost = [size + total[size] / k for k, size in enumerate(looked_up, start=1)]
+
+    def shared(overlap: int, k: int) -> int:
+        return max(0, min(len(frequencies), n - overlap + k - own))
+
+    equal = -(-2 * NUMERATOR * n // (NUMERATOR + DENOMINATOR))
+    cost = [total[shared(equal, k)] * (1 + VERIFY_COST / k) for k in range(1, MAX_MATCHES + 1)]
     k = int(np.argmin(cost)) + 1
-    return looked_up[k - 1], k
+    return shared(-(-NUMERATOR * n // DENOMINATOR), k), k
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared shingles in each node's prefix, with their place in its order."""
+    """The shared shingles in each node's prefix, with their place in its order, after its ``own`` ones."""
     for batch in batches:
         parts: list[tuple[np.ndarray, ...]] = []
         for node, n, packed in zip(*(c.to_pylist() for c in batch.columns)):
             both = np.frombuffer(b"".join(packed), dtype=np.int64).reshape(-1, 2)
             both = both[np.lexsort((both[:, 1], both[:, 0]))]
             size, matches = choose_prefix(n, both[:, 0])
-            parts.append((both[:size, 1], np.full(size, node), np.full(size, n), n - len(both) + np.arange(size), np.full(size, matches)))
-        columns = [np.concatenate(c).astype(np.int64) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "n", "place", "matches"])
+            parts.append((both[:size, 1], np.full(size, node), np.full(size, n), n - len(both) + np.arange(size), np.full(size, n - len(both)), np.full(size, matches)))
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "n", "place", "own", "matches"])
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -213,7 +219,7 @@ def _postings(sets: DataFrame) -> DataFrame:
     shared = sets.select("node", "shingles").mapInArrow(lambda batches: _by_bucket(batches, n_buckets), "bucket int, shingles binary, nodes binary") \
         .groupBy("bucket").applyInArrow(_frequencies, "node long, shared binary").groupBy("node").agg(F.collect_list("shared").alias("shared"))
     return shared.join(sets.select("node", "n_shingles"), "node").select("node", "n_shingles", "shared") \
-        .mapInArrow(_prefixes, "shingle long, node long, n long, place long, matches long")
+        .mapInArrow(_prefixes, "shingle long, node long, n long, place long, own long, matches long")
 
 
 def _similar_size(a: str, b: str) -> F.Column:
@@ -240,18 +246,21 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
 def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs from different groups that share as many prefix shingles as a link needs.
 
-    For each shingle its largest group is only met by the nodes outside it."""
+    For each shingle its largest group is only met by the nodes outside it. A match is passed
+    over where the shingles before and after it could not add up to a link."""
     labelled = postings.join(groups.withColumnRenamed("component", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     largest = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("shingle") \
         .agg(F.max(F.struct("k", "label")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("top.label").alias("top"))
     met = labelled.join(largest, "shingle")
-    a = met.where("label != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "matches", "label")])
-    b = met.select("shingle", "top", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "matches", "label")])
+    a = met.where("label != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "own", "matches", "label")])
+    b = met.select("shingle", "top", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "own", "matches", "label")])
     overlap = F.ceil(NUMERATOR * (F.col("n_a") + F.col("n_b")) / (NUMERATOR + DENOMINATOR))
     needed = F.least("matches_a", "matches_b")
     reach = [F.col(f"place_{x}") < F.col(f"n_{x}") - overlap + needed for x in "ab"]
+    before = F.least(*[F.col(f"place_{x}") - F.col(f"own_{x}") for x in "ab"])
+    after = F.least(*[F.col(f"n_{x}") - F.col(f"place_{x}") for x in "ab"])
     once = (F.col("label_b") == F.col("top")) | (F.col("node_a") < F.col("node_b"))
-    pairs = a.join(b, "shingle").where((F.col("label_a") != F.col("label_b")) & once & _similar_size("n_a", "n_b") & reach[0] & reach[1])
+    pairs = a.join(b, "shingle").where((F.col("label_a") != F.col("label_b")) & once & _similar_size("n_a", "n_b") & reach[0] & reach[1] & (before + after >= overlap))
     return pairs.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")) \
         .agg(F.count(F.lit(1)).alias("k"), F.first(F.least(needed, overlap)).alias("needed")).where("k >= needed").select("a", "b")
 
