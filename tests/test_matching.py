@@ -6,8 +6,12 @@ import random
 
 from hypothesis import given, settings, strategies as st
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
 from conftest import tables_dir
-from tidemark.operators.matching import all_pairs_matches, connected_components, fuzzy_matches
+from tidemark.functions.similarity import name_score, sorted_tokens, token_set
+from tidemark.operators.matching import THRESHOLD, TOP_K, connected_components, fuzzy_matches, name_forms
 
 # Invented company names covering reordered words, dropped letters, case, suffixes,
 # short names contained in longer ones and names that normalize alike.
@@ -17,6 +21,20 @@ NAMES = ["Acme Widgets", "Widgets Acme", "ACME WIDGETS", "Acme Widget", "Acme Wi
          "!!!", "", "Vandelay Industries", "Vandelay Industries Vandelay Industries Vandelay", "Q"]
 
 
+def all_pairs_matches(names: DataFrame, name_col: str, threshold: int = THRESHOLD, top_k: int = TOP_K) -> DataFrame:
+    """The matches by scoring every pair of names."""
+    forms = name_forms(names, name_col).select(
+        "name", "norm", sorted_tokens("norm").alias("s"), token_set("norm").alias("t"))
+    a = forms.select(F.col("name").alias("an"), F.col("norm").alias("a"), F.col("s").alias("sa"), F.col("t").alias("ta"))
+    b = forms.select(F.col("name").alias("bn"), F.col("norm").alias("b"), F.col("s").alias("sb"), F.col("t").alias("tb"))
+    scored = a.crossJoin(b).select("an", "bn", F.when(F.col("a") == F.col("b"), F.lit(100)).otherwise(
+        name_score(F.col("a"), F.col("b"), F.col("sa"), F.col("sb"), F.col("ta"), F.col("tb"))).alias("score"))
+    rank = Window.partitionBy("an").orderBy(F.desc("score"), (F.col("bn") != F.col("an")).cast("int"), "bn")
+    top = scored.withColumn("i", F.row_number().over(rank)).where(F.col("i") <= top_k)
+    return top.where((F.col("bn") != F.col("an")) & (F.col("score") >= threshold)).select(
+        F.col("an").alias("AccountName"), F.col("bn").alias("Match"), F.col("score").cast("int").alias("Score"))
+
+
 def _set(df):
     return set(map(tuple, df.collect()))
 

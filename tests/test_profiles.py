@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tidemark.operators.profile import approx_profile, exact_quantiles, heavy_values, numeric_profile
+from tidemark.operators.profile import approx_profile, exact_quantiles, frequent_values, numeric_profile, text_profile
 
 
 def test_exact_quantiles_match_numpy_with_heavy_repeats(spark):
@@ -26,18 +27,19 @@ def test_numeric_profile_small_inputs(spark):
     assert none["count"] == 0 and none["q25"] is None
 
 
-def test_heavy_values_error_bound(spark):
-    rng = random.Random(3)
-    rows = [("hot",)] * 3000 + [(f"v{rng.randint(0, 5000)}",) for _ in range(20000)] + [("warm",)] * 400
-    df = spark.createDataFrame(rows, "c string").repartition(9)
-    n = len(rows)
-    est = {r.value: r.cnt for r in heavy_values(df, ["c"], error_fraction=0.001).collect()}
-    true = {}
-    for (v,) in rows:
-        true[v] = true.get(v, 0) + 1
-    for v, c in true.items():
-        e = est.get(v, 0)
-        assert c - 0.001 * n <= e <= c
+def test_frequent_values_error_bound(spark):
+    """More distinct values than the sketch has counters, beside a hot and a warm one."""
+    frame = spark.range(60_000).select(F.expr("CASE WHEN id % 5 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'warm' WHEN id % 50 = 2 THEN null "
+                                              "ELSE concat('v', id) END").alias("c")).repartition(9)
+    found = {r["item"]: r["count"] for r in frame.agg(frequent_values("c", 2).alias("f")).first()["f"]}
+    assert set(found) == {"hot", "warm"}
+    assert 0 <= found["hot"] - 12_000 <= 0.001 * 60_000 and 0 <= found["warm"] - 1_200 <= 0.001 * 60_000
+
+
+def test_profiles_of_an_empty_table_have_a_row_per_column(spark):
+    none = spark.createDataFrame([], "a string, b string")
+    assert sorted(map(tuple, text_profile(none).collect())) == [("a", 0, 0, None, 0), ("b", 0, 0, None, 0)]
+    assert sorted(map(tuple, approx_profile(none).collect())) == [("a", 0, 0, None, 0), ("b", 0, 0, None, 0)]
 
 
 def test_approx_profile_bounds(spark):

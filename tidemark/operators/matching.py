@@ -4,13 +4,13 @@ Candidate pairs come from exact blocking, so no pair that can score 90 or more i
 missed and no all-pairs comparison is made:
 
 * edit-distance pairs (``sim`` or the sorted-token ``sim`` reaching 90) share a
-  trigram in the prefixes of their trigram sets ordered rarest first; the
-  prefix length follows from the largest edit distance the threshold allows
-  (count filter: each edit removes at most three trigrams);
+  gram in the prefixes of their gram sets ordered rarest first; the prefix
+  length follows from the largest edit distance the threshold allows (count
+  filter: each edit removes at most as many grams as a gram has characters).
+  Grams are as long as they can be while one is sure to survive all edits, since
+  long grams are shared by few names;
 * token-set containment: the contained name's rarest token occurs in the other;
-* text containment: the shorter name's rarest trigram occurs in the longer, and
-  names under three characters are looked up among the short substrings of
-  names at most eight times longer.
+* text containment: the shorter name's rarest gram occurs in the longer.
 
 Matching is done on distinct normalized forms; raw names that normalize alike
 score 100 with each other. Each form keeps its five best partner names, so a raw
@@ -33,12 +33,19 @@ TOP_K = 5
 # length ratio it implies, for plain and sorted-token similarity.
 _SIM_EDIT = (100 - THRESHOLD + 0.5) / 100
 _SORTED_EDIT = 1 - (THRESHOLD - 0.5) / 95
-SHORT_NAME = 2
+# Gram lengths: a text of n characters with d allowed edits needs length * (d + 1) <= n.
+# The tightest cases are 10 characters with one edit, and 18 for sorted tokens.
+_SIM_GRAM = 5
+_SORTED_GRAM = 9
+# Names of at least 8 characters are looked up in longer ones by 8-grams, those of 3 to 7 by trigrams.
+_CONTAINED_GRAM = 8
+_SHORT_GRAM = 3
 
 
-def _trigrams(c: str) -> F.Column:
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(c) - 2, F.lit(1))),
-                                        lambda i: F.substring(F.col(c), i, 3)))
+def _grams(c: str, size: int) -> F.Column:
+    """Distinct substrings of ``size`` characters; a shorter text is its own only gram."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(c) - size + 1, F.lit(1))),
+                                        lambda i: F.substring(F.col(c), i, size)))
 
 
 def name_forms(names: DataFrame, name_col: str) -> DataFrame:
@@ -47,15 +54,16 @@ def name_forms(names: DataFrame, name_col: str) -> DataFrame:
         .withColumn("norm", normalize_name("name")).where(F.col("norm") != "")
 
 
-def _prefix_candidates(forms: DataFrame, gram_col: str, edit_per_char: float, max_ratio: float) -> DataFrame:
+def _prefix_candidates(forms: DataFrame, gram_col: str, gram_size: int, edit_per_char: float) -> DataFrame:
     """Pairs of forms whose rarest-first gram prefixes share a gram."""
     grams = forms.select("norm", "len", F.explode(gram_col).alias("g"))
     freq = grams.groupBy("g").agg(F.count(F.lit(1)).alias("f"))
     k_factor = edit_per_char / (1 - edit_per_char)
+    max_ratio = 1 / (1 - edit_per_char)
     ranked = grams.join(freq, "g").groupBy("norm", "len").agg(
         F.array_sort(F.collect_list(F.struct("f", "g"))).alias("gs"))
     max_edits = F.floor(F.col("len") * F.lit(k_factor) + F.lit(1e-9)).cast("int")
-    prefix_len = F.least(F.size("gs"), max_edits * 3 + 1)
+    prefix_len = F.least(F.size("gs"), max_edits * gram_size + 1)
     prefixes = ranked.select("norm", "len", F.explode(F.slice("gs", 1, prefix_len)).alias("p")) \
         .select("norm", "len", F.col("p.g").alias("g"))
     left = prefixes.select(F.col("norm").alias("a"), F.col("len").alias("la"), "g")
@@ -66,44 +74,36 @@ def _prefix_candidates(forms: DataFrame, gram_col: str, edit_per_char: float, ma
     return pairs.select("a", "b")
 
 
-def _rarest(forms: DataFrame, items_col: str) -> DataFrame:
-    """Each form's rarest item (ties: smallest item) among ``items_col``."""
-    items = forms.select("norm", "len", F.explode(items_col).alias("t"))
-    freq = items.groupBy("t").agg(F.count(F.lit(1)).alias("f"))
-    return items.join(freq, "t").groupBy("norm", "len").agg(F.min(F.struct("f", "t")).alias("r")) \
-        .select("norm", "len", F.col("r.t").alias("t"))
+def _rarest(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each probing form's item ``t`` that is rarest in ``index`` (ties: smallest item)."""
+    freq = index.groupBy("t").agg(F.count(F.lit(1)).alias("f"))
+    return probes.join(freq, "t").groupBy("a", "la").agg(F.min(F.struct("f", "t")).alias("r")) \
+        .select("a", "la", F.col("r.t").alias("t"))
 
 
 def _containment_candidates(forms: DataFrame) -> DataFrame:
     """Pairs where one form may contain the other's tokens (ratio < 1.5) or text
     (ratio 1.5 to 8), found through the contained form's rarest item."""
-    tokens = forms.select("norm", "len", F.explode("tokens").alias("t"))
-    probe_tok = _rarest(forms, "tokens").select(F.col("norm").alias("a"), F.col("len").alias("la"), "t")
-    index_tok = tokens.select(F.col("norm").alias("b"), F.col("len").alias("lb"), "t")
-    by_token = probe_tok.join(index_tok, "t").where(
-        (F.col("a") != F.col("b")) & (F.col("lb").cast("double") < F.lit(NEAR_RATIO) * F.col("la")) &
-        (F.col("la").cast("double") < F.lit(NEAR_RATIO) * F.col("lb")))
-
-    long_enough = forms.where(F.col("len") > SHORT_NAME)
-    probe_gram = _rarest(long_enough, "grams").select(F.col("norm").alias("a"), F.col("len").alias("la"),
-                                                      F.col("t").alias("g"))
-    index_gram = long_enough.select(F.col("norm").alias("b"), F.col("len").alias("lb"), F.explode("grams").alias("g"))
-    by_gram = probe_gram.join(index_gram, "g").where(
+    probe = [F.col("norm").alias("a"), F.col("len").alias("la")]
+    index = [F.col("norm").alias("b"), F.col("len").alias("lb")]
+    tokens = F.explode("tokens").alias("t")
+    by_token = _rarest(forms.select(*probe, tokens), forms.select(*index, tokens)) \
+        .join(forms.select(*index, tokens), "t").where(
+            (F.col("a") != F.col("b")) & (F.col("lb").cast("double") < F.lit(NEAR_RATIO) * F.col("la")) &
+            (F.col("la").cast("double") < F.lit(NEAR_RATIO) * F.col("lb")))
+
+    # Short grams are only indexed for forms that are not too long to match a short name.
+    own = F.when(F.col("len") >= _CONTAINED_GRAM, _grams("norm", _CONTAINED_GRAM)) \
+        .when(F.col("len") >= _SHORT_GRAM, _grams("norm", _SHORT_GRAM)).otherwise(F.array("norm"))
+    longest = {size: size for size in range(1, _SHORT_GRAM)} | {_SHORT_GRAM: _CONTAINED_GRAM - 1}
+    held = F.concat(_grams("norm", _CONTAINED_GRAM), *[
+        F.when(F.col("len") <= int(FAR_RATIO * name), _grams("norm", size)).otherwise(F.array().cast("array<string>"))
+        for size, name in longest.items()])
+    hosts = forms.select(*index, F.explode(held).alias("t"))
+    by_gram = _rarest(forms.select(*probe, F.explode(own).alias("t")), hosts).join(hosts, "t").where(
         (F.col("a") != F.col("b")) & (F.col("lb").cast("double") >= F.lit(NEAR_RATIO) * F.col("la")) &
         (F.col("lb").cast("double") <= F.lit(FAR_RATIO) * F.col("la")))
-
-    # Forms of one or two characters are looked up among the short substrings of short names.
-    short = forms.where(F.col("len") <= SHORT_NAME).select(F.col("norm").alias("a"), F.col("len").alias("la"))
-    max_len = int(FAR_RATIO * SHORT_NAME)
-    hosts = forms.where(F.col("len") <= max_len).select(
-        F.col("norm").alias("b"), F.col("len").alias("lb"),
-        F.explode(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(SHORT_NAME)), lambda n: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("norm") - n + 1, F.lit(1))),
-            lambda i: F.substring(F.col("norm"), i, n)))))).alias("a"))
-    by_short = hosts.join(short, "a").where(
-        (F.col("a") != F.col("b")) & (F.col("lb").cast("double") >= F.lit(NEAR_RATIO) * F.col("la")) &
-        (F.col("lb").cast("double") <= F.lit(FAR_RATIO) * F.col("la")))
-    return by_token.select("a", "b").unionByName(by_gram.select("a", "b")).unionByName(by_short.select("a", "b"))
+    return by_token.select("a", "b").unionByName(by_gram.select("a", "b"))
 
 
 def scored_form_pairs(forms: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -112,9 +112,9 @@ def scored_form_pairs(forms: DataFrame, threshold: int = THRESHOLD) -> DataFrame
         "norm", F.length("norm").alias("len"), sorted_tokens("norm").alias("sorted"),
         token_set("norm").alias("tokens"))
     # Reused by every candidate path and the scoring join: checkpoint once.
-    f = f.withColumn("grams", _trigrams("norm")).withColumn("sorted_grams", _trigrams("sorted")).checkpoint()
-    near = _prefix_candidates(f, "grams", _SIM_EDIT, 1 / (1 - _SIM_EDIT))
-    near_sorted = _prefix_candidates(f, "sorted_grams", _SORTED_EDIT, 1 / (1 - _SORTED_EDIT))
+    f = f.withColumn("grams", _grams("norm", _SIM_GRAM)).withColumn("sorted_grams", _grams("sorted", _SORTED_GRAM)).checkpoint()
+    near = _prefix_candidates(f, "grams", _SIM_GRAM, _SIM_EDIT)
+    near_sorted = _prefix_candidates(f, "sorted_grams", _SORTED_GRAM, _SORTED_EDIT)
     cands = near.unionByName(near_sorted).unionByName(_containment_candidates(f))
     both = cands.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     fa = f.select(F.col("norm").alias("a"), F.col("sorted").alias("sa"), F.col("tokens").alias("ta"))
@@ -145,21 +145,6 @@ def fuzzy_matches(names: DataFrame, name_col: str, threshold: int = THRESHOLD, t
         F.col("name").alias("AccountName"), F.col("m").alias("Match"), F.col("score").cast("int").alias("Score"))
 
 
-def all_pairs_matches(names: DataFrame, name_col: str, threshold: int = THRESHOLD, top_k: int = TOP_K) -> DataFrame:
-    """The same result computed by scoring every pair of names. Quadratic: for
-    checking :func:`fuzzy_matches` on small inputs only."""
-    forms = name_forms(names, name_col).select(
-        "name", "norm", sorted_tokens("norm").alias("s"), token_set("norm").alias("t"))
-    a = forms.select(F.col("name").alias("an"), F.col("norm").alias("a"), F.col("s").alias("sa"), F.col("t").alias("ta"))
-    b = forms.select(F.col("name").alias("bn"), F.col("norm").alias("b"), F.col("s").alias("sb"), F.col("t").alias("tb"))
-    scored = a.crossJoin(b).select("an", "bn", F.when(F.col("a") == F.col("b"), F.lit(100)).otherwise(
-        name_score(F.col("a"), F.col("b"), F.col("sa"), F.col("sb"), F.col("ta"), F.col("tb"))).alias("score"))
-    rank = Window.partitionBy("an").orderBy(F.desc("score"), (F.col("bn") != F.col("an")).cast("int"), "bn")
-    top = scored.withColumn("i", F.row_number().over(rank)).where(F.col("i") <= top_k)
-    return top.where((F.col("bn") != F.col("an")) & (F.col("score") >= threshold)).select(
-        F.col("an").alias("AccountName"), F.col("bn").alias("Match"), F.col("score").cast("int").alias("Score"))
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_iterations: int = 64) -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list, where the

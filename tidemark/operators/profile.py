@@ -8,12 +8,10 @@ one aggregate expression of a single ``agg``, and per-value work goes through an
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,6 +34,11 @@ def _text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .unpivot([], list(columns), "column", "value")
 
 
+def _every_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column name, so that an empty table still has a profile."""
+    return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
+
+
 def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, unique, top and freq of each text column.
 
@@ -48,12 +51,14 @@ def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     present = F.col("value").isNotNull()
     rank = F.when(present, F.struct((-F.col("cnt")).alias("neg"), F.col("value").alias("v")))
     prof = counts.groupBy("column").agg(
-        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("long").alias("count"),
-        F.count(F.col("value")).cast("long").alias("unique"),
+        F.sum(F.when(present, F.col("cnt"))).alias("count"),
+        F.count(F.col("value")).alias("unique"),
         F.min_by(F.col("value"), rank).alias("top"),
-        F.coalesce(F.max(F.when(present, F.col("cnt"))), F.lit(0)).cast("long").alias("freq"),
+        F.max(F.when(present, F.col("cnt"))).alias("freq"),
     )
-    return prof
+    number = {c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("count", "unique", "freq")}
+    return _every_column(df, columns).join(prof, "column", "left").select(
+        "column", number["count"], number["unique"], "top", number["freq"])
 
 
 def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
@@ -139,61 +144,28 @@ def numeric_profile(values: DataFrame, value_col: str) -> DataFrame:
                        F.col("q2").alias("q75"), "max")
 
 
-HEAVY_SCHEMA = T.StructType([
-    T.StructField("column", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-])
-
-
-def _partition_top_values(columns: Sequence[str], k: int):
-    """Per partition: exact value counts of each column, keeping the ``k`` most
-    frequent. A dropped value occurs at most ``rows/(k+1)`` times in that
-    partition, so summing the kept counts over partitions undercounts any value
-    by at most ``N/(k+1)`` in total (the Misra-Gries bound)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, pd.Series] = {}
-        for pdf in batches:
-            for c in columns:
-                vc = pdf[c].dropna().value_counts()
-                counts[c] = vc if c not in counts else counts[c].add(vc, fill_value=0)
-        frames = []
-        for c, vc in counts.items():
-            top = vc.nlargest(k)
-            frames.append(pd.DataFrame({"column": c, "value": top.index.astype(str),
-                                        "cnt": top.values.astype("int64")}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-    return run
-
-
-def heavy_values(df: DataFrame, columns: Sequence[str], error_fraction: float = 0.0005) -> DataFrame:
-    """Approximate frequency of frequent values per column.
-
-    Returns ``(column, value, cnt)`` where ``cnt`` underestimates the true count by at
-    most ``error_fraction * N`` and every value with true count above that bound is
-    present. Each task keeps only its ``1/error_fraction`` most frequent values, so
-    the shuffle is bounded by tasks x columns x that size, not by the data."""
-    k = int(1 / error_fraction) + 1
-    text = df.select([F.col(c).cast("string").alias(c) for c in columns])
-    partial = text.mapInPandas(_partition_top_values(list(columns), k), HEAVY_SCHEMA)
-    return partial.groupBy("column", "value").agg(F.sum("cnt").cast("long").alias("cnt"))
-
-
-def approx_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                   rsd: float = 0.01, error_fraction: float = 0.0005) -> DataFrame:
+#: Counters of a frequent-items sketch. Its estimates exceed the true count by at most 3.5 / 16384
+#: (0.022%) of the values: 16,384 is the power of two that holds this many counters three quarters full.
+SKETCH_ITEMS = 10_000
+
+
+def frequent_values(c: str, k: int) -> F.Column:
+    """The ``k`` most frequent non-null values with estimated counts, as an array of
+    ``(item, count)``. One sketch of bounded size per task is merged."""
+    return F.expr(f"approx_top_k(`{c}`, {k}, {SKETCH_ITEMS}) FILTER (WHERE `{c}` IS NOT NULL)")
+
+
+def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """Per column: exact non-null count, HyperLogLog distinct count (relative
     standard deviation ``rsd``) and an approximate most frequent value with its
-    estimated frequency (error at most ``error_fraction`` of the row count)."""
+    estimated frequency (see :data:`SKETCH_ITEMS` for the error)."""
     columns = list(columns or df.columns)
-    # One sketch per column group of the long form: a single HyperLogLog buffer per
-    # group keeps the aggregation row small (a wide row of many sketches does not).
+    # One sketch per column group of the long form: a single buffer per group keeps
+    # the aggregation row small (a wide row of many sketches does not).
     stats = _text_values(df, columns).groupBy("column").agg(
-        F.count("value").cast("long").alias("count"),
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx_unique"))
-    heavy = heavy_values(df, columns, error_fraction)
-    best = heavy.groupBy("column").agg(
-        F.max_by("value", "cnt").alias("top"),
-        F.max("cnt").alias("approx_freq"))
-    return stats.join(best, "column", "left").select(
-        "column", "count", "approx_unique", "top", F.coalesce("approx_freq", F.lit(0)).cast("long").alias("approx_freq"))
+        F.count("value").alias("count"),
+        F.approx_count_distinct("value", rsd).alias("approx_unique"),
+        F.try_element_at(frequent_values("value", 1), F.lit(1)).alias("best"))
+    return _every_column(df, columns).join(stats, "column", "left").select(
+        "column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("count", "approx_unique")],
+        F.col("best.item").alias("top"), F.coalesce("best.count", F.lit(0)).cast("long").alias("approx_freq"))

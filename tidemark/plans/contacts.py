@@ -22,7 +22,7 @@ from tidemark.operators.reshape import append_rows, exclude_equal, rename_column
 from tidemark.operators.sampling import sample_n
 from tidemark.session import new_run_dir
 from tidemark.sources.sinks import write_csv, write_parquet
-from tidemark.sources.tables import ROW_ID, read_table, read_table_with_identity
+from tidemark.sources.tables import read_table
 
 CONTACT_COLUMNS = ["FirstName", "LastName", "Email", "Phone", "MobilePhone", "AccountName",
                    "Title", "MailingCity", "MailingState", "LeadSource"]
@@ -300,9 +300,13 @@ def contacts_dedup_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_sample(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 20250101) -> DataFrame:
-    """Exactly ``n`` contacts drawn at random, reproducibly for ``seed``."""
-    contacts = read_table_with_identity(spark, tables_dir, "contacts").select(*CONTACT_COLUMNS, ROW_ID)
-    return sample_n(contacts, n, seed, [ROW_ID]).select(CONTACT_COLUMNS)
+    """Exactly ``n`` contacts drawn at random, reproducibly for ``seed``.
+
+    A row is known by its content and its place in its file, which tells repeated rows
+    apart, so a copy of the table in another folder gives the same sample."""
+    place = F.col("_metadata.row_index").alias("row_index")
+    contacts = read_table(spark, tables_dir, "contacts").select(*CONTACT_COLUMNS, place)
+    return sample_n(contacts, n, seed, [*CONTACT_COLUMNS, "row_index"]).select(CONTACT_COLUMNS)
 
 
 BLOCKED_EMAIL = "blocked@error.invalid"

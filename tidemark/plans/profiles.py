@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import parse_unit_price
-from tidemark.operators.profile import approx_profile, heavy_values, non_null_counts, numeric_profile, \
-    row_counts, text_profile
+from tidemark.operators.profile import approx_profile, frequent_values, non_null_counts, \
+    numeric_profile, row_counts, text_profile
 from tidemark.plans.contacts import CONTACT_COLUMNS
 from tidemark.sources.tables import read_table
 
@@ -49,23 +49,21 @@ SELECT '{c}' AS "column",
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fast approximate profile of every contacts column: exact non-null count,
     HyperLogLog distinct count (1% standard error) and a frequent value whose
-    frequency is estimated within 0.05% of the row count."""
+    frequency is estimated within 0.1% of the non-null count."""
     return approx_profile(read_table(spark, tables_dir, "contacts").select(CONTACT_COLUMNS))
 
 
-def heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01,
-                   error_fraction: float = 0.0005) -> DataFrame:
+def heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Account names holding at least ``share`` of all contacts, with approximate counts.
 
-    Counts come from per-task top lists (:func:`heavy_values`), which undercount
-    by at most ``error_fraction`` of the rows. Names are reported when their
-    estimate reaches ``share - error_fraction``: every name at or above ``share``
-    is reported and none below ``share - error_fraction``."""
-    contacts = read_table(spark, tables_dir, "contacts").select("AccountName")
-    total = contacts.agg(F.count(F.lit(1))).scalar()
-    heavy = heavy_values(contacts, ["AccountName"], error_fraction).where(F.col("value").isNotNull())
-    return heavy.where(F.col("cnt") >= total * F.lit(share - error_fraction)) \
-        .select(F.col("value").alias("AccountName"), F.col("cnt").cast("long").alias("approx_count"))
+    Estimated counts are never too low and exceed the true ones by at most 0.022% of
+    the rows, so every name at or above ``share`` is reported and none that is
+    further below it than that."""
+    contacts = read_table(spark, tables_dir, "contacts")
+    # At most 1 / share names can reach the share; twice as many leave room for estimates that are too high.
+    found = contacts.agg(F.count(F.lit(1)).alias("total"), frequent_values("AccountName", int(2 / share)).alias("names"))
+    return found.select("total", F.explode("names").alias("name")).where(F.col("name.count") >= F.col("total") * F.lit(share)) \
+        .select(F.col("name.item").alias("AccountName"), F.col("name.count").alias("approx_count"))
 
 
 def price_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
