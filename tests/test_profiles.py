@@ -36,6 +36,12 @@ def test_frequent_values_error_bound(spark):
     assert 0 <= found["hot"] - 12_000 <= 0.001 * 60_000 and 0 <= found["warm"] - 1_200 <= 0.001 * 60_000
 
 
+def test_approx_profile_names_a_value_where_all_are_rare(spark):
+    frame = spark.range(60_000).select(F.concat(F.lit("v"), F.col("id") % 50_000).alias("c")).repartition(4)
+    row = approx_profile(frame).first()
+    assert row["count"] == 60_000 and row["top"].startswith("v") and 1 <= row["approx_freq"] <= 2 + 0.001 * 60_000
+
+
 def test_profiles_of_an_empty_table_have_a_row_per_column(spark):
     none = spark.createDataFrame([], "a string, b string")
     assert sorted(map(tuple, text_profile(none).collect())) == [("a", 0, 0, None, 0), ("b", 0, 0, None, 0)]

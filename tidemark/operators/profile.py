@@ -165,7 +165,9 @@ def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
     stats = _text_values(df, columns).groupBy("column").agg(
         F.count("value").alias("count"),
         F.approx_count_distinct("value", rsd).alias("approx_unique"),
-        F.try_element_at(frequent_values("value", 1), F.lit(1)).alias("best"))
+        F.try_element_at(frequent_values("value", 1), F.lit(1)).alias("best"), F.min("value").alias("any"))
+    # The sketch names no value when none stands out from its error. All are rare then, so any of them will do.
+    rare = F.when(F.col("any").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     return _every_column(df, columns).join(stats, "column", "left").select(
         "column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("count", "approx_unique")],
-        F.col("best.item").alias("top"), F.coalesce("best.count", F.lit(0)).cast("long").alias("approx_freq"))
+        F.coalesce("best.item", "any").alias("top"), F.coalesce("best.count", rare).cast("long").alias("approx_freq"))
