@@ -83,8 +83,8 @@ def measure_texts(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     breaks = np.flatnonzero(data == 0x0A)
     line_starts = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.concatenate((line_starts[1:], [len(data)])).astype(np.int64)
-    line_ends -= (data[line_ends - 1] == 0x0A) if len(line_ends) else 0
+    line_ends = np.append(line_starts[1:], len(data))[:len(line_starts)].astype(np.int64)  # a block of empty texts has no lines
+    line_ends -= data[line_ends - 1] == 0x0A
     has_word = np.searchsorted(words.starts, line_starts) < np.searchsorted(words.starts, line_ends)
     line_starts, line_ends = line_starts[has_word], line_ends[has_word]
     line_text = np.searchsorted(offsets, line_starts, side="right") - 1
