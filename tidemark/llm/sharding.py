@@ -51,7 +51,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, doc_id: str = "doc_id", te
     body = F.coalesce(docs[text], F.lit(""))
     measured = docs.select(
         docs[doc_id].alias("doc_id"), (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body.cast("binary")).alias("text_crc32"),
-        F.xxhash64(body).alias("text_hash"), F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")).checkpoint()
+        F.xxhash64(body).alias("text_hash"), F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"),
+        F.monotonically_increasing_id().alias("row")).checkpoint()
     total = measured.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.count(F.lit(1)).alias("rows")).first()
     limit = F.lit(1 / (n_shards * PIECES_PER_SHARD))
     part = F.greatest(F.sum("size") / max(1, total["bytes"]), F.count(F.lit(1)) / max(1, total["rows"])) / limit
@@ -59,7 +60,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, doc_id: str = "doc_id", te
     large = measured.groupBy(*texts).agg(F.ceil(part).alias("pieces")).where("pieces > 1")
     # Each large group takes over 1 / (n_shards * PIECES_PER_SHARD) of all bytes or rows, so there are few.
     pieces = measured.join(F.broadcast(large), texts, "left").withColumn(
-        "piece", F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(0))).drop("pieces")
+        "piece", F.coalesce(F.pmod(F.xxhash64("row"), "pieces"), F.lit(0))).drop("pieces")
     groups = pieces.groupBy(*_GROUP).agg(F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")).checkpoint()
     n_tasks = -(-groups.count() // TASK_GROUPS) or 1
     placed = groups.groupBy(F.pmod(F.xxhash64("text_crc32", "piece"), F.lit(n_tasks)).alias("task")).applyInPandas(
