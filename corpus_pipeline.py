@@ -17,6 +17,8 @@ from tidemark.llm.quality_rules import passes, rule_ledger
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
+ROW_KEY = "_row_key"
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the current quality policy."""
@@ -24,9 +26,12 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of each repeated row.
+
+    Rows are told apart by id and text together, so an id that is null or used twice takes no other text with it."""
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    others = near_duplicate_groups(keyed, ROW_KEY).where("doc_id != component_id").select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(others.hint("shuffle_hash"), ROW_KEY, "left_anti").dropDuplicates([ROW_KEY]).select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
