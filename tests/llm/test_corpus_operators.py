@@ -224,3 +224,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(shards) == 1 for text, shards in places.items() if text != "hot text")
     assert sharding.assign_shards(empty(docs), 4).count() == 0
+
+
+def test_shards_are_even_when_many_tasks_pack_a_hot_text(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_GROUPS", 100)
+    draw = random.Random(8)
+    texts = [f"{i} " + "y" * draw.randint(1, 100) for i in range(3000)] + ["a hot text " * 9] * 1000
+    size = Counter()
+    for r in sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect():
+        size[r["shard"]] += r["size"]
+    assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())

@@ -3,12 +3,16 @@
 Equal texts form a group, and a group stays in one shard. Groups are placed from the
 largest down, each in the shard whose free capacity has the greatest dot product with
 the group's own vector, both in proportion to what is still to be placed. A group too large for that is cut into pieces first.
+
+Many groups are packed by many tasks. Groups that are large for one task are placed before, all together,
+and each task starts with the room that they leave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,17 +23,27 @@ from tidemark.sources.tables import read_table
 PIECES_PER_SHARD = 4
 #: Weights of bytes, words and rows in the dot product. Bytes come first: they are to be near equal.
 WEIGHTS = (64, 1, 1)
-#: Groups packed by one task. Each task packs its groups evenly over all shards.
+#: Groups packed by one task. Each task fills the room of all shards evenly.
 TASK_GROUPS = 100_000
 _GROUP = ["text_hash", "text_crc32", "size", "piece"]
+_MEASURES = ["bytes", "words", "rows"]
+_PLACED = "text_hash long, text_crc32 long, size long, piece long, shard int"
+
+
+def _room(placed: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Room of each shard (row) for ``rest`` on top of ``placed``, so that all get as level as they can; 1 on average."""
+    levels = (rest + np.cumsum(np.sort(placed, axis=0), axis=0)) / np.arange(1, len(placed) + 1)[:, None]
+    return np.where(rest > 0, np.maximum(levels.min(axis=0) - placed, 0) * len(placed) / np.maximum(rest, 1), 1.0)
+
 
+def _packer(room: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    n_shards = len(room)
 
-def _packer(n_shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def pack(groups: pd.DataFrame) -> pd.DataFrame:
-        totals = groups[["bytes", "words", "rows"]].sum().clip(lower=1)
-        parts = groups[["bytes", "words", "rows"]] / totals * n_shards
+        totals = groups[_MEASURES].sum().clip(lower=1)
+        parts = groups[_MEASURES] / totals * n_shards
         groups = groups.assign(largest=parts.max(axis=1)).sort_values(["largest", *_GROUP], ascending=False)
-        free = [[1.0, 1.0, 1.0] for _ in range(n_shards)]
+        free = room.tolist()
         left = [float(n_shards)] * 3
         shards = []
         for vector in parts.loc[groups.index].to_numpy().tolist():
@@ -62,10 +76,25 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, doc_id: str = "doc_id", te
     pieces = measured.join(F.broadcast(large), texts, "left").withColumn(
         "piece", F.coalesce(F.pmod(F.xxhash64("row"), "pieces"), F.lit(0))).drop("pieces")
     groups = pieces.groupBy(*_GROUP).agg(F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")).checkpoint()
-    n_tasks = -(-groups.count() // TASK_GROUPS) or 1
-    placed = groups.groupBy(F.pmod(F.xxhash64("text_crc32", "piece"), F.lit(n_tasks)).alias("task")).applyInPandas(
-        _packer(n_shards), "text_hash long, text_crc32 long, size long, piece long, shard int")
-    return _with_slots(pieces.join(placed, _GROUP).select("doc_id", "size", "text_crc32", "shard"))
+    return _with_slots(pieces.join(_place(groups, n_shards), _GROUP).select("doc_id", "size", "text_crc32", "shard"))
+
+
+def _place(groups: DataFrame, n_shards: int) -> DataFrame:
+    """The shard of every group."""
+    sums = groups.agg(F.count(F.lit(1)).alias("groups"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in _MEASURES]).first()
+    n_tasks = -(-sums["groups"] // TASK_GROUPS) or 1
+    level = np.ones((n_shards, len(_MEASURES)))
+    if n_tasks == 1:
+        return groups.groupBy().applyInPandas(_packer(level), _PLACED)
+    # At most n_shards * n_tasks groups can be over this part of each measure, so one task places them all.
+    is_large = F.greatest(*[F.col(m) / max(1, sums[m]) for m in _MEASURES]) > 1 / (n_shards * n_tasks)
+    large = groups.where(is_large).groupBy().applyInPandas(_packer(level), _PLACED).checkpoint()
+    placed = np.zeros_like(level)
+    for row in groups.join(F.broadcast(large), _GROUP).groupBy("shard").agg(*[F.sum(m).alias(m) for m in _MEASURES]).collect():
+        placed[row["shard"]] = [row[m] for m in _MEASURES]
+    room = _room(placed, np.array([sums[m] for m in _MEASURES], float) - placed.sum(axis=0))
+    small = groups.where(~is_large).groupBy(F.pmod(F.xxhash64("text_crc32", "piece"), F.lit(n_tasks)).alias("task")).applyInPandas(_packer(room), _PLACED)
+    return large.unionByName(small)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
