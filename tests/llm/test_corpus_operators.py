@@ -210,6 +210,36 @@ def test_license_notices(spark):
     assert [[f["license"] for f in got[i][0]] for i in range(5)] == [["MIT"], ["CC-BY-NC-4.0"], [], [], ["All-rights-reserved"]]
 
 
+def test_license_texts_versions_and_identifiers(spark):
+    """Notices as works carry them, for works that are made up."""
+    conditions = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+        are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution."""
+    cases = {
+        """Copyright Example. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+        following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software.""": ["MIT"],
+        conditions + " THIS SOFTWARE IS PROVIDED BY THE AUTHOR": ["BSD-2-Clause"],
+        conditions + """ 3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE AUTHOR""": ["BSD-3-Clause"],
+        "The owner licenses this file to you under the Apache License, Version 2.0 (the License)": ["Apache-2.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        """This is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or any later version.""": ["AGPL-3.0"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT-0)\nint x;": ["GPL-2.0", "MIT-0"],
+        "SPDX-License-Identifier: EUPL-1.2.": ["EUPL-1.2"],
+        "the GNU project chose a general public license": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = rows_of(license_scan.find_licenses(frame, license_scan.TEMPLATES))
+    assert [sorted(f["license"] for f in got[i][0]) for i in range(len(cases))] == list(cases.values())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     draw = random.Random(8)
     texts = ["y" * draw.randint(1, 500) for _ in range(1500)] + ["hot text"] * 900 + [None, ""]
