@@ -199,6 +199,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[6:] == texts[6:]
 
 
+def test_pseudonyms_of_national_formats(spark):
+    """Made-up numbers and dates, as written in several countries."""
+    values = ["31.12.1999", "12/31/1999", "31/12/1999", "3.4.1999", "1999/12/31", "+33 1 23 45 67 89", "+34 91 123 45 67", "(017) 555-7713", "01 23 45 67 89",
+              "030 1234567", "+49 (0)30 1234567", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "3782 822463 10005"]
+    kept = ["31.02.1999", "version 1.12.3", "12345 of 67890", "2.500.000", "pages 10-12"]
+    frame = spark.createDataFrame([(i, f"see {v}, then") for i, v in enumerate(values + kept)], "doc_id long, text string")
+    got = [r["text"][4:-6] for r in pseudonyms.pseudonymize(frame, "key").orderBy("doc_id").collect()]
+    shape = lambda text: re.sub("[0-9]", "9", text)
+    for value, new in zip(values, got):
+        assert new != value and (shape(new) == shape(value) or value == "3.4.1999"), (value, new)
+    assert got[len(values):] == kept
+    iso = [f"{got[0][6:]}-{got[0][3:5]}-{got[0][:2]}", f"{got[1][6:]}-{got[1][:2]}-{got[1][3:5]}", f"{got[2][6:]}-{got[2][3:5]}-{got[2][:2]}", got[4].replace("/", "-")]
+    assert len(set(iso)) == 1
+    for account in got[11:13]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permute_digits(F.col("n"), F.lit("key")).alias("p")).distinct().where("length(p) = 3").count() == 1000

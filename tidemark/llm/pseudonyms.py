@@ -3,7 +3,7 @@
 A value is permuted within its own format by a keyed Feistel network, so an equal value
 gets an equal pseudonym in every document and the text keeps its shape: a card number
 keeps its length and its valid (or invalid) check digit, a date stays a date, an address
-stays an address. Mail names and secret keys, which are no numbers, get a keyed hash.
+stays an address. Bank account numbers (IBAN) keep their country, letters and valid check digits. Mail names and secret keys, which are no numbers, get a keyed hash.
 
 Who has the key can undo the permutation. It is part of the query's plan, so keep plans
 and event logs as safe as the key.
@@ -22,15 +22,31 @@ from tidemark.sources.tables import read_table
 KEY_SETTING = "spark.tidemark.pseudonymKey"
 ROUNDS = 8
 
+_ALONE = r"(?<![0-9+])(?<![0-9][ ./-])"  # not within a longer run of digit groups
+_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
+_DATES = [form for mark in (r"\.", "/", "-") for form in (f"{_DAY}{mark}{_DAY}{mark}(?:19|20)[0-9]{{2}}", f"(?:19|20)[0-9]{{2}}{mark}[01][0-9]{mark}[0-3][0-9]")]
+_PHONES = [
+    r"\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?[0-9]{1,3}(?:[ .-][0-9]{2}){4}",  # +33 1 23 45 67 89
+    r"\+[0-9]{1,3}[ .-]?[0-9]{2,3}[ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",  # +34 91 123 45 67
+    r"\+[0-9]{1,3}[ .-]?[0-9]{3}(?:[ .-][0-9]{2}){3}",  # +34 612 34 56 78
+    r"\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\([0-9]{1,5}\)|[0-9]{1,5})[ ./-]?[0-9]{3,8}(?:[ .-][0-9]{3,4})?",  # +49 (0)30 1234567
+    _ALONE + r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}",  # (017) 555-7713
+    _ALONE + r"[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}",  # 017-555-7713
+    _ALONE + r"0[1-9](?:[ .-]?[0-9]{2}){4}",  # 01 23 45 67 89
+    _ALONE + r"(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ /-])(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4})",  # 030 1234567, 020 7946 0958
+    _ALONE + r"(?:[89][0-9] [0-9]{3}|[6-9][0-9]{2} [0-9]{2}) [0-9]{2} [0-9]{2}",  # 91 123 45 67, 612 34 56 78
+]
+
 #: What is looked for, by kind. Earlier kinds win where two begin at the same place.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
-    "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
+    "iban": r"(?<![A-Za-z0-9])(?=(?:[ A-Z]*[0-9]){10})[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{4}){1,6}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "date": r"(?<![0-9-])(?<![0-9][./])(?:" + "|".join(_DATES) + r")(?![0-9-])(?![./][0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?:" + "|".join(_PHONES) + ")(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{13,19})(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -96,11 +112,37 @@ def _card(value: Column, label: Column) -> Column:
         permute_digits(payload, label), lambda moved: complete(digits, payload, moved)))))
 
 
+def _iban(value: Column, label: Column) -> Column:
+    """Permute the digits after the check digits, which keep their distance from the valid ones."""
+    def valid_check(account: Column, country: Column) -> Column:
+        def add(rest: Column, character: Column) -> Column:
+            code = F.ascii(character)
+            return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
+
+        return 98 - F.aggregate(F.split(F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00")), ""), F.lit(0), add)
+
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5), F.length(value))
+    moved = _refill(account, permute_digits(F.regexp_replace(account, "[^0-9]", ""), label))
+    offset = F.substring(value, 3, 2).cast("int") - valid_check(account, country)
+    return let(moved, lambda m: F.concat(country, F.lpad((F.pmod(valid_check(m, country) + offset - 2, F.lit(97)) + 2).cast("string"), 2, "0"), m))
+
+
 def _date(value: Column, label: Column) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY))
+    """Permute a date and write it in the same order, with the same marks. Days come before months where both orders are possible."""
+    def ordered(parts: Column, use: Callable[[Column, Column, Column], Column], back: bool) -> Column:
+        year_first, month_first = F.length(given[0]) == 4, given[1].cast("int") > 12
+        day_first = (parts[2], parts[1], parts[0])
+        return F.when(year_first, use(parts[0], parts[1], parts[2])) \
+            .when(month_first, use(parts[1], parts[2], parts[0]) if back else use(parts[2], parts[0], parts[1])).otherwise(use(*day_first))
+
+    given, mark = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0)
+    iso = ordered(given, lambda year, month, day: F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), back=False)
+    day = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY))
     moved = let(day, lambda d: feistel(F.floor(d / DAYS[1]), d % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), label,
                                        lambda row, column: F.date_add(F.lit(FIRST_DAY), (row * DAYS[1] + column).cast("int")).cast("string")))
-    return F.coalesce(moved, value)
+    written = let(F.split(moved, "-"), lambda parts: ordered(parts, lambda a, b, c: F.concat(a, mark, b, mark, c), back=True))
+    short = F.length(value) < 10  # days and months without leading zeros
+    return F.coalesce(F.when(short, F.regexp_replace(written, r"(?<![0-9])0", "")).otherwise(written), value)
 
 
 def _address(value: Column, label: Column) -> Column:
@@ -118,11 +160,12 @@ def pseudonym(value: Column, key: str) -> Column:
 
     hidden = F.sha2(F.concat_ws("|", label("text"), F.lower(value)).cast("binary"), 256)
     secret = F.substr(hidden, F.lit(1), F.length(value))
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
+    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]|^\(?0", 0)
     rest = F.substr(value, F.length(country) + 1, F.length(value))
     kind = {name: value.rlike(f"^(?:{pattern})$") for name, pattern in PATTERNS.items()}
     return F.when(kind["mail"], F.concat(F.substring(hidden, 1, 16), F.lit("@mail.invalid"))) \
         .when(kind["secret"], F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret)) \
+        .when(kind["iban"], _iban(value, label("iban"))) \
         .when(kind["date"], _date(value, label("date"))).when(kind["address"], _address(value, label("address"))) \
         .when(kind["phone"], F.concat(country, _refill(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), label("phone"))))) \
         .when(kind["social"], _refill(value, permute_digits(F.regexp_replace(value, "[^0-9]", ""), label("social")))) \
