@@ -16,6 +16,12 @@ TEXTS = [
 ]
 
 
+def test_large_quantities_are_summed(spark):
+    texts = ["Qty 3000000000 UI EA. Qty 5 UI EA.", "Qty 99999999999999999999 UI EA. Qty 5 UI EA."]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(extract_bid_fields("t")["quantity"]).collect()
+    assert [r[0] for r in rows] == [3_000_000_005, 2**63 - 1]
+
+
 def test_extraction(spark):
     df = spark.createDataFrame([(t,) for t in TEXTS], "t string")
     rows = [r.x.asDict() for r in df.select(extract_bid_fields("t").alias("x")).collect()]

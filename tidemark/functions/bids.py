@@ -36,7 +36,8 @@ def extract_bid_fields(text: Column | str) -> Column:
     sources = F.filter(F.split(approved, ";"), lambda s: strip_ws(s) != "")
     codes = F.transform(sources, lambda s: strip_ws(F.substring(strip_ws(s), 1, 5)))
     quantities = F.regexp_extract_all(t, F.lit(QUANTITY_PATTERN), 1)
-    quantity = F.aggregate(quantities, F.lit(0).cast("long"), lambda acc, q: acc + F.coalesce(q.try_cast("int"), F.lit(0)))
+    largest = F.lit(2**63 - 1)  # also stands for what is beyond it
+    quantity = F.aggregate(quantities, F.lit(0).cast("long"), lambda acc, q: F.coalesce(F.try_add(acc, F.coalesce(q.try_cast("long"), largest)), largest))
     return F.struct(
         F.regexp_extract(t, PART_NUMBER_PATTERN, 1).alias("part_number"),
         nsn.alias("nsn"),
