@@ -121,6 +121,14 @@ def test_benchmark_passages_equal_a_scan(spark, docs):
     assert all(not r[1] for r in rows_of(decontamination.find_benchmark_passages(docs, benchmark.where("false"))).values())
 
 
+def test_benchmark_passages_keep_every_row_with_a_large_benchmark(spark):
+    rows = [(None, "a passage that is shared"), (None, "clean"), (1, "clean"), (1, "a passage that is shared"), (1, "clean"), (2, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "passage that is"), (1, "shared"), (2, "absent"), (3, "is shared")], "item_id long, text string")
+    few, many = (sorted(map(repr, decontamination.find_benchmark_passages(frame, benchmark, index_bytes=size).collect())) for size in (1000, 8))
+    assert len(few) == len(rows) and few == many
+
+
 def test_token_ids_equal_the_tokenizers_library(spark, docs):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     draw = random.Random(9)

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.words import LOWER, WORD_CHARS, Words, annotate, gram_hashes, split_words, text_blocks
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 #: Bytes of benchmark text held by every task at once; a larger benchmark takes more passes over the documents.
 INDEX_BYTES = 8 << 20
+_ROW = "_passage_row"
 
 
 class Windows(NamedTuple):
@@ -190,21 +192,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: Sequenc
 
     Null and empty texts have no words. Items without an id or without words are no items;
     items that repeat an id count once. A benchmark of over ``index_bytes`` is taken in parts,
-    one pass over the documents for each, so what tasks hold does not grow with it.
-    Rows of ``docs`` that are equal in all ``keep`` columns get the same, joint result if there are several parts."""
+    one pass over the documents for each, so what tasks hold does not grow with it. The documents are
+    then stored once below the checkpoint folder, with a key for each row, by which the parts are joined."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("body")).where("item is not null and body is not null")
     total = items.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()[0]
     n_parts = -(-total // index_bytes) or 1
     part = F.pmod(F.xxhash64("body"), F.lit(n_parts))
-    passes = [_find_items(docs, [tuple(r) for r in items.where(part == k).collect()], keep, text, window_words, shingle_words) for k in range(n_parts)]
+
+    def find(rows: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
+        return _find_items(rows, [tuple(r) for r in items.where(part == k).collect()], keep, text, window_words, shingle_words)
+
     if n_parts == 1:
-        return passes[0]
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    names = [c for c in found.columns if c not in _FOUND.names]
-    return found.groupBy(*names).agg(F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        return find(docs, 0, keep)
+    keyed = docs.select(*dict.fromkeys([*keep, text])).withColumn(_ROW, F.monotonically_increasing_id())
+    folder = new_run_dir(docs.sparkSession, "benchmark-passages")
+    keyed.write.parquet(folder)
+    rows = docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+    found = find(rows, 0, [*keep, _ROW])
+    names = [c for c in found.columns if c not in (*_FOUND.names, _ROW)]
+    for k in range(1, n_parts):
+        found = found.unionByName(find(rows, k, [_ROW]).where(F.size("items") > 0), allowMissingColumns=True)
+    # Only the first part has the kept columns.
+    return found.groupBy(_ROW).agg(*[F.first(c, ignorenulls=True).alias(c) for c in names], F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
+                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop(_ROW)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
