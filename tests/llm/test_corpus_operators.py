@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -174,6 +175,15 @@ def test_word_counts_and_base_score(docs):
     assert language_model.score_texts(empty(docs), training).count() == 0
 
 
+def test_word_and_pair_counts_stay_apart_with_many_ranges():
+    texts = [" ".join(f"w{i}" for i in range(2000)), "w1 w2"]
+    batch = pa.record_batch({"block": pa.array([0, 0], pa.int32()), "doc_id": [1, 2], "text": texts, "training": [True, True]})
+    asked = language_model._ask((pa.scalar(0),), pa.Table.from_batches(language_model._pack_texts(iter([batch]))), 100_000).to_pylist()
+    words = [r for r in asked if r["range"] < 100_000]
+    assert sum(language_model._widen(r["counts"], len(r["keys"]) // 6).sum() for r in words) == 2004
+    assert max(r["range"] for r in words) > 2**16
+
+
 def test_toxicity_is_learned_from_words(spark):
     draw = random.Random(4)
     rows = []

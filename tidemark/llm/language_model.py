@@ -58,6 +58,7 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Block(NamedTuple):
     """The tokens of a block: the place of each token, of its pair with the token before, and of that token, among ``keys``."""
     keys: np.ndarray
+    ranges: np.ndarray  # of the keys, ascending
     word: np.ndarray
     pair: np.ndarray
     context: np.ndarray
@@ -78,18 +79,18 @@ def _read_block(packed: pa.Table, n_ranges: int) -> Block:
     before = np.roll(word, 1)
     before[first[:-1]] = _START
 
-    def key(hashes: np.ndarray, offset: int) -> np.ndarray:
-        bits = np.uint64(8 * _KEY_BYTES)
-        part = (hashes >> bits) % np.uint64(n_ranges) + np.uint64(offset)
-        return part << bits | hashes & ((np.uint64(1) << bits) - np.uint64(1))
+    def ranges(keys: np.ndarray) -> np.ndarray:
+        half = np.uint64(32)
+        return ((keys >> half) * np.uint64(n_ranges) >> half).astype(np.int32)
 
-    start = key(mix(np.array([_START])), n_ranges)  # counted like a pair, as it is no token
-    every = np.concatenate((key(mix(word), 0), key(mix(before * np.uint64(3) + word), n_ranges), start))
-    keys, place = np.unique(every, return_inverse=True)
+    start = mix(np.array([_START]))  # counted like a pair, as it is no token
+    words, word_place = np.unique(mix(word), return_inverse=True)
+    pairs, pair_place = np.unique(np.concatenate((mix(before * np.uint64(3) + word), start)), return_inverse=True)
+    keys, place = np.concatenate((words, pairs)), np.concatenate((word_place, pair_place + len(words)))
     n = len(word)
     context = np.roll(place[:n], 1)
     context[first[:-1]] = place[-1]
-    return Block(keys, place[:n], place[n:2 * n], context, first, texts)
+    return Block(keys, np.concatenate((ranges(words), ranges(pairs) + np.int32(n_ranges))), place[:n], place[n:2 * n], context, first, texts)
 
 
 def _training(block: Block) -> np.ndarray:
@@ -112,8 +113,7 @@ def _ask(key: tuple, packed: pa.Table, n_ranges: int) -> pa.Table:
     n = len(block.keys)
     own = np.bincount(block.word[used], minlength=n) + np.bincount(block.pair[used], minlength=n)
     own[block.context[0]] = block.texts.column("training").to_numpy().sum()
-    part = (block.keys >> np.uint64(8 * _KEY_BYTES)).astype(np.int64)
-    ranges, first = np.unique(part, return_index=True)
+    ranges, first = np.unique(block.ranges, return_index=True)
     cuts = np.append(first, n)
     short = np.ascontiguousarray(block.keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES])
     return pa.table({"range": pa.array(ranges, pa.int32()), "block": pa.array(np.full(len(ranges), key[0].as_py()), pa.int32()),
