@@ -79,25 +79,26 @@ def prefix_steps(turns: DataFrame) -> DataFrame:
                        F.struct(F.col("a").bitwiseXOR(F.col("link_a")).alias("a"), F.col("b").bitwiseXOR(F.col("link_b")).alias("b")).alias("parent"))
 
 
-def subtree_sums(steps: DataFrame, values: DataFrame, deepest: int) -> DataFrame:
+def subtree_sums(steps: DataFrame, values: DataFrame, deepest: int, folder: str) -> DataFrame:
     """For every node the sums of ``values`` over its subtree, itself included.
 
     ``steps`` has ``conv_id, depth, node, parent`` for each node on each conversation's way down, to the depth ``deepest``;
-    ``values`` has ``node`` and the columns to sum up, for the root too."""
+    ``values`` has ``node`` and the columns to sum up, for the root too. ``folder`` takes the places of nodes, once for each trie of tops."""
     if deepest <= 0:
         return values
     names = [c for c in values.columns if c != "node"]
     band = Window.partitionBy("conv_id", F.floor((F.col("depth") - 1) / HEIGHT)).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     placed = steps.select("conv_id", "depth", "node", F.first("parent").over(band).alias("top"), F.collect_list("node").over(band).alias("path"))
     nodes = placed.groupBy("node").agg(F.first("depth").alias("depth"), F.first("top").alias("top"), F.first("path").alias("path"))
-    own = values.join(nodes, "node", "left")
+    values.join(nodes, "node", "left").write.parquet(f"{folder}/nodes-{deepest}")
+    own = steps.sparkSession.read.parquet(f"{folder}/nodes-{deepest}")
     # The root and the last level of each band are tops: they gather what lies below them, up to the next tops.
     is_top = F.coalesce(F.col("depth") % HEIGHT == 0, F.lit(True))
     gathered = own.groupBy(F.when(is_top, F.col("node")).otherwise(F.col("top")).alias("node")).agg(*[F.sum(c).alias(c) for c in names])
     tops = placed.where(F.col("depth") % HEIGHT == 0).select("conv_id", (F.col("depth") / HEIGHT).cast("long").alias("depth"), "node", F.col("top").alias("parent"))
-    totals = subtree_sums(tops, gathered, deepest // HEIGHT)
+    totals = subtree_sums(tops, gathered, deepest // HEIGHT, folder)
     # Within a band, completed tops count like any other node, but for themselves.
-    completed = totals.join(nodes.where(F.col("depth") % HEIGHT == 0), "node").withColumn("path", F.slice("path", 1, HEIGHT - 1))
+    completed = totals.join(own.where(is_top & F.col("path").isNotNull()).select("node", F.slice("path", 1, HEIGHT - 1).alias("path")), "node")
     inner = own.where(~is_top).select("path", *names).unionByName(completed.select("path", *names)) \
         .select(F.explode("path").alias("node"), *names).groupBy("node").agg(*[F.sum(c).alias(c) for c in names])
     return totals.unionByName(inner)
@@ -145,13 +146,13 @@ def conversation_trie(spark: SparkSession, turns: DataFrame, folder: str) -> Dat
         .select(F.expr(ROOT), F.lit(None).cast("struct<a: long, b: long>").alias("parent"), F.lit(0).cast("long").alias("depth"),
                 "conv_id", "n_convs", "longest", F.lit(0).cast("long").alias("chars"))
     nodes = steps.groupBy("node", "parent", "depth", "chars").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.max("length").alias("longest"))
-    nodes.unionByName(root).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    nodes.unionByName(root).write.parquet(f"{folder}/trie")
+    nodes = spark.read.parquet(f"{folder}/trie")
 
     values = nodes.select("node", F.when(F.col("longest") == F.col("depth"), 1).otherwise(0).cast("long").alias("n_leaves"),
                           ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens"))
     deepest = nodes.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
-    sums = subtree_sums(steps.select("conv_id", "depth", "node", "parent"), values, deepest)
+    sums = subtree_sums(steps.select("conv_id", "depth", "node", "parent"), values, deepest, folder)
     children = nodes.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     ends = digest_ids(steps.where("depth = length").select("node", "conv_id").unionByName(turnless.select(F.expr(ROOT), "conv_id")))
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
