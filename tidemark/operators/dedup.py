@@ -53,3 +53,13 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove exactly repeated rows (null equals null)."""
     return df.distinct()
+
+
+def most_frequent_values(rows: DataFrame, group: str, columns: Sequence[str], weight: str) -> DataFrame:
+    """Per ``group`` each column's most frequent non-null text, counted by ``weight``; ties take the smallest, and a column
+    without any is null. Equal values are added up before they are compared, so a large group is one row per distinct value."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    counted = rows.select(group, weight, values.alias("x")).where(F.col("x.value").isNotNull()) \
+        .groupBy(group, "x.column", "x.value").agg(F.sum(weight).alias("n"))
+    best = counted.groupBy(group).agg(*[F.min(F.when(F.col("column") == c, F.struct(-F.col("n"), "value")))["value"].alias(c) for c in columns])
+    return rows.select(group).distinct().join(best, group, "left")

@@ -172,3 +172,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not settle within {max_iterations} rounds")
+
+
+def name_groups(names: DataFrame, name_col: str, threshold: int = THRESHOLD) -> DataFrame:
+    """``(name, grp)``: every distinct non-null raw name with its group of alike names, followed transitively over all
+    pairs scoring at least ``threshold``. A name like no other, one without letters or digits too, is a group of its own."""
+    raw = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct().withColumn("norm", normalize_name("name")).checkpoint()
+    linked = connected_components(scored_form_pairs(raw.where(F.col("norm") != ""), threshold), "a", "b")
+    bare = F.col("norm") == ""
+    grp = F.struct(bare.alias("bare"), F.when(bare, F.col("name")).otherwise(F.coalesce("component", "norm")).alias("of"))
+    return raw.join(linked, raw["norm"] == linked["node"], "left").select("name", grp.alias("grp"))

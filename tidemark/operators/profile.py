@@ -79,10 +79,7 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     """
     v = F.col(value_col)
     counts = values.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ladder = [i / buckets for i in range(1, buckets)]
-    # The cut list is one row; attaching it is a broadcast of that single row.
-    cuts = counts.agg(F.percentile_approx("v", ladder, 10 * buckets).alias("cuts"))
-    placed = _bucket_by_cuts(counts.join(F.broadcast(cuts), F.lit(True)), buckets - 1).drop("cuts")
+    placed = place_in_ranges(counts, buckets)
     totals = placed.groupBy("b").agg(F.sum("c").alias("bc"))
     whole = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("b", F.coalesce(F.sum("bc").over(whole), F.lit(0)).alias("off"),
@@ -113,6 +110,14 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     return one
 
 
+def place_in_ranges(values: DataFrame, ranges: int) -> DataFrame:
+    """Add ``b``: the range, of at most ``ranges`` about equally full ones in ascending order, that each value ``v`` falls into."""
+    ladder = [i / ranges for i in range(1, ranges)]
+    # The cut list is one row; attaching it is a broadcast of that single row.
+    cuts = values.agg(F.percentile_approx("v", ladder, 10 * ranges).alias("cuts"))
+    return _bucket_by_cuts(values.join(F.broadcast(cuts), F.lit(True)), ranges - 1).drop("cuts")
+
+
 def _bucket_by_cuts(df: DataFrame, n_cuts: int) -> DataFrame:
     """Add ``b``: how many of the ascending ``cuts`` lie below ``v``, found by a
     binary search of about log2(n_cuts) generated-code steps per row rather than a

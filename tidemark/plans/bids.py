@@ -18,6 +18,7 @@ from tidemark.functions.bids import BID_FIELDS, extract_bid_fields, reference_pa
 from tidemark.functions.text import strip_ws
 from tidemark.operators.catalog import latest_price, live_quantity, niin_part_numbers, supplier_rows, \
     unknown_cage_codes as unknown_codes_frame
+from tidemark.operators.ranking import rank_descending
 from tidemark.session import new_run_dir
 from tidemark.sources.feeds import bid_feed_rejects, bid_feed_rows
 from tidemark.sources.sinks import text_array, write_csv, write_parquet
@@ -316,6 +317,29 @@ FROM r LEFT JOIN q ON r.ref_pn = q.part_number
 """
 
 
+def bid_value_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All target-list bids ranked by estimated value (requested quantity times the item's latest price); equal values share a
+    rank, and bids without a price stay, without value and rank."""
+    out_dir = out_dir or new_run_dir(spark, "bid_value_ranking")
+    prices = latest_price(read_table(spark, tables_dir, "catalog_prices"), priced_first=True).select("NIIN", F.col("UNIT_PRICE").alias("unit_price"))
+    bids = bid_target_list(spark, tables_dir, f"{out_dir}/targets")
+    item = F.when(F.col("NSN") != "", F.substring("NSN", -9, 9))
+    valued = bids.join(prices, item == prices["NIIN"], "left").select(
+        "bid_number", "ref_pn", "qty_requested", "num_qty_on_pb", "unit_price",
+        (F.col("qty_requested").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)").alias("value"))
+    write_parquet(valued, f"{out_dir}/valued")
+    return rank_descending(spark.read.parquet(f"{out_dir}/valued"), "value", "value_rank")
+
+
+BID_VALUE_RANKING_SQL = f"""
+WITH t AS ({BID_TARGET_LIST_SQL}), p AS ({LATEST_PRICE_PER_NIIN_SQL}),
+v AS (SELECT bid_number, ref_pn, qty_requested, num_qty_on_pb, p.UNIT_PRICE AS unit_price,
+             CAST(qty_requested AS DECIMAL(20, 0)) * p.UNIT_PRICE AS value
+      FROM t LEFT JOIN p ON t.NSN <> '' AND right(t.NSN, 9) = p.NIIN)
+SELECT *, CASE WHEN value IS NOT NULL THEN rank() OVER (ORDER BY value DESC NULLS LAST) END AS value_rank FROM v
+"""
+
+
 def manufacturer_information(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per bid's stock item, each supplying company with its part, status and the
     item's latest price. Writes ``manufacturer_information/`` (Parquet) and, when

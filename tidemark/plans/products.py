@@ -256,7 +256,7 @@ def sync_products(spark: SparkSession, products: DataFrame, uploads: DataFrame,
     2. Bulk insert.
     3. Fix manufacturer names, append ``extra_records``, upsert on the external id.
     4. Relabel upserted products whose manufacturer is unspecified, by Id.
-    5. Export the relabeled products (CSV files of at most 200,000 rows).
+    5. Export the live products that carry the label (CSV files of at most 200,000 rows).
     6. Write the ids the upsert created or updated as the delete list; hard-delete them.
     Returns the final product table."""
     fixes = SYNC_MANUFACTURER_FIXES if manufacturer_fixes is None else manufacturer_fixes
@@ -285,7 +285,7 @@ def sync_products(spark: SparkSession, products: DataFrame, uploads: DataFrame,
         .select("Id", F.lit(label).alias("Manufacturer_Name__c"), F.col("Id").alias(ROW_ID))
     updated = update_products(spark, upserted.table, relabel, out_dir, "sync-update")
 
-    export = updated.table.where(F.col("Manufacturer_Name__c") == label) \
+    export = live_products(updated.table).where(F.col("Manufacturer_Name__c") == label) \
         .select("Name", "Manufacturer_Name__c", "inscor__Keyword__c", EXTERNAL_ID)
     write_csv(export, f"{out_dir}/sync-export", max_records_per_file=SYNC_EXPORT_MAX_RECORDS)
 
