@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import bpe, decontamination, language_model, license_scan, near_duplicates, pseudonyms, quality_rules, sharding, token_counts, toxicity
+from tidemark.llm.words import span_hashes
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -300,3 +301,12 @@ def test_shards_are_even_when_many_tasks_pack_a_hot_text(spark, monkeypatch):
     for r in sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect():
         size[r["shard"]] += r["size"]
     assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())
+
+
+def test_words_that_sums_of_powers_confuse_have_hashes_of_their_own():
+    """Two words of equal letters, in the order of a Thue-Morse sequence and its mirror, collide in any polynomial hash modulo 2**64."""
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048)).encode()
+    two = one.translate(bytes.maketrans(b"ab", b"ba"))
+    data = np.frombuffer(one + two + one, np.uint8)
+    first, second, third = span_hashes(data, np.array([0, 2048, 4096]), np.array([2048, 4096, 6144]))
+    assert first == third != second

@@ -104,3 +104,14 @@ def test_odd_rows_and_clashing_columns(spark, name):
     docs = table(spark, rows).selectExpr("*", *[f"'x' as {c}" for c in clashing])
     assert ids(OPERATORS[name](docs)) == ids(docs)
     assert OPERATORS[name](docs.where("false")).count() == 0
+
+
+def test_columns_named_like_measurements_pass_every_stage(spark, tmp_path):
+    """An input column may have the name of one that a stage computes."""
+    text = " ".join(f"word{i} of a text" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "en", "web", len(text), -7, "mine")], "doc_id long, text string, lang string, source string, n_chars long, n_words long, hit_words string")
+    spark.createDataFrame([("a", "nothing in common with it")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        row = docs.first()
+        assert (row.n_words, row.hit_words, row.text) == (-7, "mine", text)

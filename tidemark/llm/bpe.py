@@ -27,8 +27,8 @@ from tidemark.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Words longer than this merge by a queue instead of repeated scans.
 SHORT_WORD = 128
-#: Distinct words kept encoded by a worker process.
-KEPT_WORDS = 400_000
+#: Distinct words kept encoded by a task.
+KEPT_WORDS = 200_000
 WORD_END = "</w>"
 
 
@@ -141,9 +141,9 @@ class WordEncoder:
         return out
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder for each worker process and vocabulary."""
+    """The encoder of the task that runs."""
     return WordEncoder(definition)
 
 
@@ -169,7 +169,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: tuple[str, ...] | list[
         texts = [b"".join(decoded[a:b])[:-1] for a, b in zip(cuts, cuts[1:])]
         return [pa.array([len(t) // 4 for t in token_ids], pa.int64()), pa.array(token_ids, pa.binary()), pa.array(texts, pa.binary())]
 
-    return annotate(docs, text, encode, _ENCODED, keep)
+    return annotate(docs, text, encode, _ENCODED, keep, done=_encoder.cache_clear)
 
 
 def read_definition(folder: str | None = None, name: str = VOCABULARY) -> str:

@@ -12,6 +12,7 @@ and event logs as safe as the key.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -184,9 +185,13 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, F.when(body.rlike("[0-9@]") & body.rlike(ANY), joined).otherwise(body))
 
 
-def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's id and its text with personal numbers, dates, mail names and keys replaced.
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.tidemark.pseudonymKey``. Where there is none, a new random key: equal values
+    are then linked within this call only, and nobody can undo the pseudonyms."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
 
-    The key is read from the setting ``spark.tidemark.pseudonymKey``."""
+def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's id and its text with personal numbers, dates, mail names and keys replaced, under :func:`pseudonym_key`."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymize(docs, spark.conf.get(KEY_SETTING, "no key set"))
+    return pseudonymize(docs, pseudonym_key(spark))

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 #: Bytes of text handled at once. Scratch memory is about 40 times this.
 BLOCK_BYTES = 2 << 20
 
+#: Bytes hashed at once: few enough for a processor's cache.
+HASHED_BYTES = 1 << 15
+
 #: Lower-cases A-Z only; every other byte stays.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -31,10 +34,7 @@ WORD_CHARS = np.zeros(256, dtype=bool)
 WORD_CHARS[0x30:0x3A] = WORD_CHARS[0x61:0x7B] = WORD_CHARS[0x80:] = True
 
 _BYTE_VALUE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
 _GRAM = np.random.default_rng(77).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,27 +47,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse (modulo 2**64), at least ``n`` of them."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        tables = []
-        for factor in (_BASE, _INVERSE):
-            steps = np.full(size, factor, dtype=np.uint64)
-            steps[0] = 1
-            tables.append(np.cumprod(steps, dtype=np.uint64))
-        _powers = (tables[0], tables[1])
-    return _powers
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span ``data[start:end]``; equal bytes, equal hash."""
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.empty(len(data) + 1, dtype=np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_VALUE[data] * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """A 64-bit hash of each byte span ``data[start:end]``; equal bytes, equal hash.
+
+    Each byte is mixed with its place in the span before a span's bytes are added up."""
+    sizes = ends - starts
+    upto, sums, low = np.cumsum(sizes), np.empty(len(starts), np.uint64), 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(upto, upto[low] - sizes[low] + HASHED_BYTES, side="right")))
+        own = sizes[low:high]
+        first = np.cumsum(own) - own
+        place = np.arange(first[-1] + own[-1]) - np.repeat(first, own)
+        x = _BYTE_VALUE[data[place + np.repeat(starts[low:high], own)]]
+        x ^= place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0x94D049BB133111EB)
+        total = np.zeros(len(x) + 1, np.uint64)
+        np.cumsum(x, out=total[1:])
+        sums[low:high] = total[first + own] - total[first]
+        low = high
+    return mix(sums + sizes.astype(np.uint64))
 
 
 class Words(NamedTuple):
@@ -129,20 +129,25 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
 
 
 def annotate(docs: DataFrame, text: str, measure: Callable[[np.ndarray, np.ndarray], Sequence[pa.Array]],
-             fields: T.StructType, keep: Sequence[str]) -> DataFrame:
+             fields: T.StructType, keep: Sequence[str], done: Callable[[], None] | None = None) -> DataFrame:
     """The ``keep`` columns of ``docs`` and, for each row, ``fields`` computed from its whole text.
 
     ``measure`` gets the bytes and offsets of a block of texts and returns one array
-    per field. A computed column replaces a kept column of the same name."""
+    per field. A computed column replaces a kept column of the same name. ``done`` is called when a task has no more
+    texts, to free what it remembers: worker processes live on and serve other operators."""
     taken = {f.name.lower() for f in fields}
     kept = [c for c in keep if c.lower() not in taken]
-    rows = docs.select(*[docs[c].alias(f"kept_{i}") for i, c in enumerate(kept)], docs[text].alias("text"))
-    schema = T.StructType([*rows.schema.fields[:-1], *fields])
+    # A kept text is sent once: it is the column that is measured.
+    place = next((i for i, c in enumerate(kept) if c == text), len(kept))
+    rows = docs.select(*[docs[c].alias(f"kept_{i}") for i, c in enumerate(kept)], *([docs[text].alias("text")] if place == len(kept) else []))
+    schema = T.StructType([*rows.schema.fields[:len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, upto, data, offsets in text_blocks(batch.column(len(kept))):
+            for row, upto, data, offsets in text_blocks(batch.column(place)):
                 own = [batch.column(i).slice(row, upto - row) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*own, *measure(data, offsets)], names=schema.names)
+        if done:
+            done()
 
     return rows.mapInArrow(run, schema).toDF(*kept, *fields.names)
