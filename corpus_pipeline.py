@@ -6,13 +6,15 @@ Each stage takes what the one before kept, as a stored table, and returns the co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import encode_texts, read_definition
 from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.near_duplicates import near_duplicate_groups
-from tidemark.llm.pseudonyms import KEY_SETTING, pseudonymize
+from tidemark.llm.pseudonyms import pseudonym_key, pseudonymize
 from tidemark.llm.quality_rules import passes, rule_ledger
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
@@ -20,9 +22,15 @@ from tidemark.sources.tables import read_table
 ROW_KEY = "_row_key"
 
 
+def _select_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps. It sees all columns but ``text`` under other names, so none of its own can replace one of them."""
+    names = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    return choose(docs.withColumnsRenamed(names)).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the current quality policy."""
-    return rule_ledger(docs, keep=docs.columns).where(passes()).select(*docs.columns)
+    return _select_rows(docs, lambda rows: rule_ledger(rows, keep=rows.columns).where(passes()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,13 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents without a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), keep=docs.columns)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    items = read_table(spark, tables_dir, "benchmark")
+    return _select_rows(docs, lambda rows: find_benchmark_passages(rows, items, keep=rows.columns).where(F.size("hit_words") == 0))
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal numbers, dates, mail names and keys; every document stays."""
-    hidden = pseudonymize(docs, spark.conf.get(KEY_SETTING, "no key set"))
+    hidden = pseudonymize(docs, pseudonym_key(spark))
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
