@@ -18,6 +18,7 @@ from tidemark.functions.bids import BID_FIELDS, extract_bid_fields, reference_pa
 from tidemark.functions.text import strip_ws
 from tidemark.operators.catalog import latest_price, live_quantity, niin_part_numbers, supplier_rows, \
     unknown_cage_codes as unknown_codes_frame
+from tidemark.operators.mentions import is_mentioned, mentions
 from tidemark.operators.ranking import rank_descending
 from tidemark.session import new_run_dir
 from tidemark.sources.feeds import bid_feed_rejects, bid_feed_rows
@@ -247,6 +248,26 @@ WHERE niin = '' OR niin NOT IN (SELECT NIIN FROM catalog_parts)
 """
 
 
+def mentioned_items(bids: DataFrame, parts: DataFrame, shortest: int = 5) -> DataFrame:
+    """Catalog items for the bids of :func:`unmatched_bid_rows`, by the part numbers that their text mentions.
+
+    Part numbers under ``shortest`` characters are not looked for, since quantities and line numbers would match them.
+    ``name_mentioned`` says whether the text has a name of the item too, which tells apart items that share a part number."""
+    texts = distinct_bids(bids).select(F.col("bidNumber").alias("bid_number"), "description")
+    open_bids = unmatched_bid_rows(bids, parts).select("bid_number", "reason").join(texts, "bid_number")
+    found = mentions(open_bids, "description", parts.where(F.length("PART_NUMBER") >= shortest), "PART_NUMBER")
+    items = found.join(parts.select("NIIN", "PART_NUMBER").distinct(), "PART_NUMBER").groupBy("bid_number", "reason", "NIIN") \
+        .agg(F.array_sort(F.collect_set("PART_NUMBER")).alias("part_numbers"), F.first("description").alias("description"))
+    names = parts.where("ITEM_NAME != ''").select("NIIN", "ITEM_NAME").distinct()
+    return items.join(names, "NIIN", "left").groupBy("bid_number", "reason", "NIIN", "part_numbers") \
+        .agg(F.coalesce(F.bool_or(is_mentioned(F.col("description"), F.col("ITEM_NAME"))), F.lit(False)).alias("name_mentioned"))
+
+
+def unmatched_bid_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog items for bids without a usable stock number."""
+    return mentioned_items(_feed(spark, tables_dir), read_table(spark, tables_dir, "catalog_parts"))
+
+
 def item_supplier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested catalog item: bids, supplying companies and part numbers."""
     return item_supplier_count_rows(_feed(spark, tables_dir), read_table(spark, tables_dir, "catalog_parts"),
