@@ -19,12 +19,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Null when the text is null or only white space, else the stripped text."""
-    s = strip_ws(c)
-    return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
-
-
 def lenient_int(c: Column | str) -> Column:
     """Integer value of text that is an optional sign followed by ASCII digits
     (after stripping white space); 0 for anything else ('RQST', '1.5', '', null) and
@@ -89,8 +83,3 @@ def whole_word_pattern(words: Sequence[str]) -> str:
 def _escape(word: str) -> str:
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in word)
-
-
-def truncate(c: Column | str, n: int) -> Column:
-    """First ``n`` characters of the value as text."""
-    return F.substring(col_of(c).cast("string"), 1, n)

@@ -15,15 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on ``keys`` where null matches null (still planned as a hash join)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def left_join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str],
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left join on ``keys`` (null keys match each other). Non-key columns present

@@ -19,6 +19,7 @@ from tidemark.operators.bulk import BulkResult, ObjectTable, bulk_hard_delete, b
     bulk_update, bulk_upsert, outcome_summary
 from tidemark.operators.dedup import dedup_keep_first
 from tidemark.operators.reshape import rename_columns, replace_values
+from tidemark.operators.sampling import head_rows, tail_rows
 from tidemark.session import new_run_dir
 from tidemark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_parquet
 from tidemark.sources.tables import ROW_ID, read_table, read_table_with_identity
@@ -196,6 +197,20 @@ def name_conflicts(products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("Id")).alias("ids")).where(F.col("n") >= 2)
 
 
+def product_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` products that were left unchanged for longest and the ``n`` changed last, to look over a table after a load."""
+    products = read_table(spark, tables_dir, "products").select("LastModifiedDate", "Id", "Name", "IsDeleted")
+    order = ["LastModifiedDate", "Id"]
+    return head_rows(products, n, order).select(F.lit("oldest").alias("part"), "*").unionByName(tail_rows(products, n, order).select(F.lit("newest").alias("part"), "*"))
+
+
+PRODUCT_PREVIEW_SQL = """
+(SELECT 'oldest' AS part, LastModifiedDate, Id, Name, IsDeleted FROM products ORDER BY LastModifiedDate, Id LIMIT 20)
+UNION ALL
+(SELECT 'newest', LastModifiedDate, Id, Name, IsDeleted FROM products ORDER BY LastModifiedDate DESC, Id DESC LIMIT 20)
+"""
+
+
 def product_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product names held by more than one live product."""
     return name_conflicts(_products(spark, tables_dir))
