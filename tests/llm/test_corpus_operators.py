@@ -310,3 +310,48 @@ def test_words_that_sums_of_powers_confuse_have_hashes_of_their_own():
     data = np.frombuffer(one + two + one, np.uint8)
     first, second, third = span_hashes(data, np.array([0, 2048, 4096]), np.array([2048, 4096, 6144]))
     assert first == third != second
+
+
+def test_documents_of_one_template_do_not_meet(spark):
+    """80 shared words and 20 of their own: no links, and no more comparisons for each document when there are more documents."""
+    def meetings(n):
+        texts = [(i, " ".join([*(f"shared{k}" for k in range(80)), *(f"own{i}x{k}" for k in range(20))])) for i in range(n)]
+        shingles = [(i, len(set(s)), s) for i, t in texts for s in [[hash(tuple(t.split()[k:k + 5])) for k in range(96)]]]
+        postings = near_duplicates._postings(spark.createDataFrame(shingles, "node long, n_shingles long, shingles array<long>"))
+        alone = postings.select("node", F.col("node").alias("component")).distinct()
+        return near_duplicates._meetings(postings, alone).count()
+
+    assert meetings(60) <= 2 * meetings(30)
+
+
+def test_numbers_that_are_not_cards_stay(spark):
+    texts = ["ISBN 9780306406157", "at 1700000000000 ms", "order 1234567890123456"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in pseudonyms.pseudonymize(frame, "key").orderBy("doc_id").collect()] == texts
+    card = spark.createDataFrame([(1, "4111111111111111")], "doc_id long, text string")  # a well-known test number
+    moved = pseudonyms.pseudonymize(card, "key")
+    assert moved.where("text != '4111111111111111' and luhn_check(text)").count() == 1
+
+
+def test_spellings_of_one_phone_number_or_address_stay_linked(spark):
+    # Made up for the test.
+    texts = ["+4915112345678", "+49 151 12345678", "+49 (0)151 12345678", "0151 12345678",
+             "2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "2001:db8::8a2e:370:7335", "Foo::Bar 12:30:45 a::b 2001:db8:::1"]
+    frame = spark.createDataFrame([(i, f"see {t} now") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [r["text"][4:-4] for r in pseudonyms.pseudonymize(frame, "key").orderBy("doc_id").collect()]
+    national = [re.sub("[^0-9]", "", re.sub(r"^(\+49( \(0\))?|0)", "", g)) for g in got[:4]]
+    assert len(set(national)) == 1 and national[0] != "15112345678"
+    assert got[4] == got[5] != got[6] and re.fullmatch("2001(:[0-9a-f]{4}){7}", got[4]) and "0db8" not in got[4]
+    assert got[7] == texts[7]
+
+
+def test_common_license_wordings(spark):
+    cases = {
+        "licensed under the terms of the MIT license": ["MIT"], "Distributed under the MIT License.": ["MIT"], "MIT License\n\nCopyright (c) 2020 A": ["MIT"],
+        "Licensed under the Apache 2.0 license": ["Apache-2.0"], "released under the GPLv3": ["GPL-3.0"], "under the LGPLv2.1": ["LGPL-2.1"],
+        "Released under the BSD 3-Clause License": ["BSD-3-Clause"], "https://creativecommons.org/licenses/by-sa/4.0/": ["CC-BY-SA-4.0"],
+        "SPDX-License-Identifier: " + " OR ".join(["MIT"] * 300 + ["ISC"]): ["ISC", "MIT"], "we like the MIT and licenses": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = rows_of(license_scan.find_licenses(frame, license_scan.TEMPLATES))
+    assert [sorted(f["license"] for f in got[i][0]) for i in range(len(cases))] == list(cases.values())

@@ -2,7 +2,7 @@
 
 The probability of a word mixes its share after the word before it, its share of all
 words, and an even share. The mix depends on how often the word before was seen. Its
-weights come from expectation-maximisation over a tenth of the texts, each scored by
+weights come from expectation-maximisation over all training texts, each scored by
 counts from which its own are deleted.
 
 Texts are dealt into blocks. A block asks for the counts of its distinct words and
@@ -27,8 +27,8 @@ from tidemark.sources.tables import read_table
 
 #: Bytes of text in a block.
 BLOCK_TEXT = 10 << 20
-#: One block in so many is used to learn the weights.
-LEARN_FROM = 10
+#: Least number of blocks, so that small tables are shared out too.
+MIN_BLOCKS = 20
 CONTEXT_BUCKETS = 48
 _SHARES = 64  # steps of a factor of two in which shares are counted while learning; 0 stands for no share
 _KEY_BYTES = 6
@@ -204,7 +204,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_blocks = n_ranges = max(2 * LEARN_FROM, -(-size // BLOCK_TEXT))
+    n_blocks = n_ranges = max(MIN_BLOCKS, -(-size // BLOCK_TEXT))
     packed = rows.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"), "doc_id", "text", "training") \
         .mapInArrow(_pack_texts, "block int, texts binary")
     asked = packed.groupBy("block").applyInArrow(lambda key, t: _ask(key, t, n_ranges), "range int, block int, keys binary, counts binary")
@@ -216,8 +216,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         sums += np.frombuffer(row["counts"], "<u8").astype(np.int64)
     totals = Totals(*sums.tolist())
 
-    learning = F.col("block") % LEARN_FROM == 0
-    cells = packed.where(learning).groupBy("block").cogroup(answers.where(learning & (F.col("block") >= 0)).groupBy("block")).applyInArrow(
+    # The result has a row for each combination of steps, at most CONTEXT_BUCKETS * _SHARES**2 at any size of the input.
+    cells = packed.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(
         lambda t, a: _held_out_shares(t, a, n_ranges, totals), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     weights = learn_weights(np.array([r["cell"] for r in cells], np.int64), np.array([r["n"] for r in cells], np.float64), totals)
     scored = packed.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(

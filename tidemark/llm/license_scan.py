@@ -38,12 +38,13 @@ _PERMISSION = "Permission to use, copy, modify, and/or distribute this software
 #: Texts and notices by which works name their license. Words in brackets must match without a gap.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
-        "Licensed under the [Apache License, Version 2.0]",
+        "Licensed under the [Apache License, Version 2.0]", "[Apache 2.0 License]", "[Apache License 2.0]",
         "licenses this file to you under the [Apache License, Version 2.0]",
         "under the [Apache License, Version 2.0] (the License); you may not use this file except in compliance with the License",
         "[Apache License Version 2.0], January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     "MIT": (
-        "Released under the [MIT License]", "Licensed under the [MIT License]",
+        "Released under the [MIT License]", "Licensed under the [MIT License]", "[Distributed under the MIT License]",
+        "[under the terms of the MIT License]", "[MIT License Copyright (c)]", "[The MIT License (MIT)]",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
         (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
@@ -51,8 +52,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         substantial portions of the Software."""),
     "ISC": (_PERMISSION + "hereby granted, [provided that the above copyright notice] and this permission notice appear in all copies.",),
     "0BSD": (_PERMISSION + "hereby [granted. THE SOFTWARE IS PROVIDED] AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES",),
-    "BSD-2-Clause": (_BSD + "[with the distribution. THIS SOFTWARE IS PROVIDED BY]",),
-    "BSD-3-Clause": ("Use of this source code is governed by a [BSD-style license]", _BSD + "with the distribution. " + _BSD_NAMES),
+    "BSD-2-Clause": ("[BSD 2-Clause License]", _BSD + "[with the distribution. THIS SOFTWARE IS PROVIDED BY]",),
+    "BSD-3-Clause": ("[BSD 3-Clause License]", "Use of this source code is governed by a [BSD-style license]", _BSD + "with the distribution. " + _BSD_NAMES),
     "BSD-4-Clause": (_BSD + "with the distribution. " + _BSD_ADVERTISING + _BSD_NAMES,),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]", "[Mozilla Public License Version 2.0] 1. Definitions"),
     "EPL-2.0": ("made available under the terms of the [Eclipse Public License 2.0]", "made available under the terms of the [Eclipse Public License v. 2.0]",
@@ -62,7 +63,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications,
         and to alter it and redistribute it freely, subject to the following restrictions""",),
     "Unlicense": ("This is free and [unencumbered software released into the public domain]",),
-    "CC0-1.0": ("[CC0 1.0 Universal]", "has waived all copyright and related or neighboring rights to this work", "Licensed under [CC0 1.0]"),
+    "CC0-1.0": ("[creativecommons.org/publicdomain/zero/1.0]", "[CC0 1.0 Universal]", "has waived all copyright and related or neighboring rights to this work", "Licensed under [CC0 1.0]"),
     "All-rights-reserved": ("[All rights reserved]",),
 }
 for _name, _family, _version, _date in (
@@ -74,11 +75,13 @@ for _name, _family, _version, _date in (
         f"""you can redistribute it and/or modify it under the terms of the [{_family} Public License] as published by the Free Software Foundation,
         either [version {_version} of the License]""",
         f"[{_family} Public License Version {_version}, {_date}] Copyright (C) Free Software Foundation, Inc.")
+for _name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0"):
+    TEMPLATES[_name] += (f"[under the {_name.removesuffix('.0').replace('-', 'v')}]",)
 for _code, _terms in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"), ("BY-NC", "-NonCommercial"), ("BY-NC-SA", "-NonCommercial-ShareAlike"),
                       ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         TEMPLATES[f"CC-{_code}-{_version}"] = (
-            f"Licensed under [CC {_code} {_version}]", f"licensed under a [Creative Commons Attribution{_terms} {_version}]",
+            f"[creativecommons.org/licenses/{_code.lower()}/{_version}]", f"Licensed under [CC {_code} {_version}]", f"licensed under a [Creative Commons Attribution{_terms} {_version}]",
             f"licensed under the [Creative Commons Attribution{_terms} {_version}]", f"[Creative Commons Attribution{_terms} {_version}] International Public License")
 MIN_COVERAGE = 0.9
 
@@ -169,7 +172,7 @@ _SPDX_ID = rb"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
 _SPDX_LINE = re.compile(rb"[: \t]+(" + _SPDX_ID + rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+" + _SPDX_ID + rb")*)")
 
 
-def spdx_licenses(line: bytes) -> list[str]:
+def spdx_licenses(line: bytes | memoryview) -> list[str]:
     """Licenses named after ``SPDX-License-Identifier``, without their exceptions and without 'only' or 'or later'."""
     found = _SPDX_LINE.match(line)
     names = re.sub(rb"\s+WITH\s+\S+", b"", found[1]).decode() if found else ""
@@ -210,7 +213,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]], keep:
             row = int(np.searchsorted(words.first, start, side="right")) - 1
             if start + len(_SPDX) <= words.first[row + 1]:
                 end = words.ends[start + len(_SPDX) - 1]
-                for name in spdx_licenses(data[end:min(end + 1000, offsets[row + 1])].tobytes()):
+                for name in spdx_licenses(memoryview(data[end:offsets[row + 1]])):
                     add(row, name, 1.0, start - int(words.first[row]))
         found = [[{"license": name, "coverage": coverage, "first_word": -first} for name, (coverage, first) in row.items()] for row in best]
         return [pa.array(found, pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64())])))]

@@ -9,7 +9,9 @@ three steps, none of which can lose a link:
 2. Adaptive prefixes. Shingles of the remaining classes are ordered by rarity. If two
    classes link, prefixes that are k - 1 shingles longer than necessary share at least k.
    Each class takes the k with the least estimated cost: common shingles make a longer
-   prefix and more required matches worthwhile.
+   prefix and more required matches worthwhile. Of two classes the smaller is found by a
+   shorter part of its prefix, since a partner of its size or more must share more of it. So
+   documents made from one template, with more of their own than a link allows, don't meet.
 3. Verification on the whole sets. Each class is first compared with one hub per prefix
    shingle, which joins most groups by a few comparisons for each member; after that only
    pairs from different groups are left to compare.
@@ -243,24 +245,36 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
         .groupBy("node").agg(F.max(F.struct("k", "hub")).alias("best")).select(F.col("node").alias("a"), F.col("best.hub").alias("b"))
 
 
-def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs from different groups that share as many prefix shingles as a link needs.
+def _meetings(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes ``a`` that meet nodes ``b`` at a shingle, for pairs of which ``a`` is the smaller.
 
-    For each shingle its largest group is only met by the nodes outside it. A match is passed
-    over where the shingles before and after it could not add up to a link."""
+    ``a`` is looked up by the part of its prefix that it must share with nodes of its size or more.
+    For each shingle its largest group is only met by the nodes outside it."""
     labelled = postings.join(groups.withColumnRenamed("component", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     largest = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("shingle") \
         .agg(F.max(F.struct("k", "label")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("top.label").alias("top"))
     met = labelled.join(largest, "shingle")
-    a = met.where("label != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "own", "matches", "label")])
-    b = met.select("shingle", "top", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "own", "matches", "label")])
+    least = F.ceil(2 * NUMERATOR * F.col("n") / (NUMERATOR + DENOMINATOR))
+    small, outside = F.col("place") < F.col("n") - least + F.col("matches"), F.col("label") != F.col("top")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "place", "own", "matches", "label")])
+
+    return side(met.where(small & outside), "a").join(side(met, "b"), "shingle") \
+        .unionByName(side(met.where(small & ~outside), "a").join(side(met.where(outside), "b"), "shingle"))
+
+
+def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs from different groups that share as many prefix shingles as a link needs.
+
+    A match is passed over where the shingles before and after it could not add up to a link."""
     overlap = F.ceil(NUMERATOR * (F.col("n_a") + F.col("n_b")) / (NUMERATOR + DENOMINATOR))
     needed = F.least("matches_a", "matches_b")
     reach = [F.col(f"place_{x}") < F.col(f"n_{x}") - overlap + needed for x in "ab"]
     before = F.least(*[F.col(f"place_{x}") - F.col(f"own_{x}") for x in "ab"])
     after = F.least(*[F.col(f"n_{x}") - F.col(f"place_{x}") for x in "ab"])
-    once = (F.col("label_b") == F.col("top")) | (F.col("node_a") < F.col("node_b"))
-    pairs = a.join(b, "shingle").where((F.col("label_a") != F.col("label_b")) & once & _similar_size("n_a", "n_b") & reach[0] & reach[1] & (before + after >= overlap))
+    once = F.struct("n_a", "node_a") < F.struct("n_b", "node_b")
+    pairs = _meetings(postings, groups).where((F.col("label_a") != F.col("label_b")) & once & _similar_size("n_a", "n_b") & reach[0] & reach[1] & (before + after >= overlap))
     return pairs.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")) \
         .agg(F.count(F.lit(1)).alias("k"), F.first(F.least(needed, overlap)).alias("needed")).where("k >= needed").select("a", "b")
 

@@ -5,6 +5,10 @@ gets an equal pseudonym in every document and the text keeps its shape: a card n
 keeps its length and its valid (or invalid) check digit, a date stays a date, an address
 stays an address. Bank account numbers (IBAN) keep their country, letters and valid check digits. Mail names and secret keys, which are no numbers, get a keyed hash.
 
+Spelling doesn't break the link: a phone number gets the same pseudonym with and without its country code or marks between its
+digits, and a long network address with and without its zeros. A run of digits without marks is only taken for a card number if
+its check digit is valid, so time stamps and book numbers stay.
+
 Who has the key can undo the permutation. It is part of the query's plan, so keep plans
 and event logs as safe as the key.
 """
@@ -38,10 +42,17 @@ _PHONES = [
     _ALONE + r"(?:[89][0-9] [0-9]{3}|[6-9][0-9]{2} [0-9]{2}) [0-9]{2} [0-9]{2}",  # 91 123 45 67, 612 34 56 78
 ]
 
+#: Country codes of phone numbers: those of one and two digits; all others have three.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+_HEX = "[0-9A-Fa-f]{1,4}"
+
 #: What is looked for, by kind. Earlier kinds win where two begin at the same place.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
+    # Addresses in use begin with 2, 3 or fc to ff, which tells them from other text with colons.
+    "long_address": r"(?<![A-Za-z0-9:.])(?=[23][0-9A-Fa-f]{3}:|[Ff][C-Fc-f][0-9A-Fa-f]{2}:)"
+                    f"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|(?:{_HEX}:){{1,7}}:)(?![A-Za-z0-9:])",
     "iban": r"(?<![A-Za-z0-9])(?=(?:[ A-Z]*[0-9]){10})[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{4}){1,6}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "date": r"(?<![0-9-])(?<![0-9][./])(?:" + "|".join(_DATES) + r")(?![0-9-])(?![./][0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
@@ -109,8 +120,11 @@ def _card(value: Column, label: Column) -> Column:
         offset = F.substr(digits, F.length(digits), F.lit(1)).cast("int") - check_sum(payload)
         return F.concat(moved, F.pmod(check_sum(moved) + offset, F.lit(10)).cast("string"))
 
-    return _refill(value, let(F.regexp_replace(value, "[^0-9]", ""), lambda digits: let(F.substr(digits, F.lit(1), F.length(digits) - 1), lambda payload: let(
+    moved = _refill(value, let(F.regexp_replace(value, "[^0-9]", ""), lambda digits: let(F.substr(digits, F.lit(1), F.length(digits) - 1), lambda payload: let(
         permute_digits(payload, label), lambda moved: complete(digits, payload, moved)))))
+    # Of the cards with 13 digits all begin with 4; book and article numbers have as many.
+    is_card = value.rlike("[ -]") | (F.call_function("luhn_check", value) & ((F.length(value) > 13) | value.startswith("4")))
+    return F.when(is_card, moved).otherwise(value)
 
 
 def _iban(value: Column, label: Column) -> Column:
@@ -154,18 +168,40 @@ def _address(value: Column, label: Column) -> Column:
         p[0] * 256 + p[1], p[2] * 256 + p[3], F.lit(65536), F.lit(65536), label, quads)).otherwise(value))
 
 
+def _long_address(value: Column, label: Column) -> Column:
+    """Permute all groups but the first, which tells the kind of address, and write them in full."""
+    def groups(part: Column) -> Column:
+        return F.transform(F.filter(F.split(part, ":"), lambda g: g != ""), lambda g: F.lpad(F.lower(g), 4, "0"))
+
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, 10).cast("long")
+
+    def write(high: Column, low: Column) -> Column:
+        return F.regexp_replace(F.concat(*[F.lpad(F.lower(F.conv(n.cast("string"), 10, 16)), 14, "0") for n in (high, low)]), "(.{4})", ":$1")
+
+    def permuted(digits: Column) -> Column:
+        half = F.lit(1 << 56)
+        return F.concat(F.substring(digits, 1, 4), feistel(number(F.substring(digits, 5, 14)), number(F.substring(digits, 19, 14)), half, half, label, write))
+
+    head, tail = groups(F.substring_index(value, "::", 1)), groups(F.when(value.contains("::"), F.substring_index(value, "::", -1)).otherwise(""))
+    given = F.size(head) + F.size(tail)
+    digits = F.concat(F.array_join(head, ""), F.repeat(F.lit("0000"), 8 - given), F.array_join(tail, ""))
+    return F.when(given <= F.when(value.contains("::"), 7).otherwise(8), let(digits, permuted)).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value. What only looks like a date or an address stays as it is."""
+    """The pseudonym of one found value. What only looks like a date, an address or a card number stays as it is."""
     def label(kind: str) -> Column:
         return F.lit(f"{key}|{kind}")
 
     hidden = F.sha2(F.concat_ws("|", label("text"), F.lower(value)).cast("binary"), 256)
     secret = F.substr(hidden, F.lit(1), F.length(value))
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]|^\(?0", 0)
+    country = F.regexp_extract(value, "^" + _COUNTRY + r"(?:[ .-]?\(0\))?|^\(?0", 0)
     rest = F.substr(value, F.length(country) + 1, F.length(value))
     kind = {name: value.rlike(f"^(?:{pattern})$") for name, pattern in PATTERNS.items()}
     return F.when(kind["mail"], F.concat(F.substring(hidden, 1, 16), F.lit("@mail.invalid"))) \
         .when(kind["secret"], F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret)) \
+        .when(kind["long_address"], _long_address(value, label("long address"))) \
         .when(kind["iban"], _iban(value, label("iban"))) \
         .when(kind["date"], _date(value, label("date"))).when(kind["address"], _address(value, label("address"))) \
         .when(kind["phone"], F.concat(country, _refill(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), label("phone"))))) \
@@ -176,13 +212,13 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal values in ``text`` replaced; other columns, and rows without such values, stay.
 
-    Null stays null. Text between the values is never changed."""
+    Null stays null. Text between the values is never changed. Repeated rows stay and get equal pseudonyms."""
     body = F.col(text)
     found = F.regexp_extract_all(body, F.lit(ANY), F.lit(0))
     between = F.split(body, ANY, -1)
     replaced = F.concat(F.array(F.lit("")), F.transform(found, lambda v: pseudonym(v, key)))
     joined = F.array_join(F.zip_with(replaced, between, lambda value, gap: F.concat(value, gap)), "")
-    return docs.withColumn(text, F.when(body.rlike("[0-9@]") & body.rlike(ANY), joined).otherwise(body))
+    return docs.withColumn(text, F.when(body.rlike("[0-9@]|::") & body.rlike(ANY), joined).otherwise(body))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
