@@ -1,8 +1,7 @@
 """Bid pipeline jobs: landed bid pages to typed bids, catalog enrichment, the
 target list, supplier pricing and quote creation.
 
-The reference workflow looked each bid up one at a time; here each lookup is one
-join for all bids. Bids that request a hot stock number are a skewed join key;
+Each lookup is one join for all bids. Bids that request a hot stock number are a skewed join key;
 adaptive execution splits those partitions, and the catalog side is reduced to
 one row per item (or per item and company) before the join so the hot key never
 multiplies rows beyond what the output itself holds.
@@ -399,6 +398,16 @@ def row_audit_text(df: DataFrame, columns: list[str], sep: str = " | ") -> Colum
     return F.concat_ws(sep, *parts)
 
 
+def quote_line_fields() -> list[Column]:
+    """The columns that a quote line takes from its target-list row, which has its product in ``__pid`` and its text in ``__audit``."""
+    return [F.col("bid_number").alias("inscor__Customer_Reference_Line__c"),
+            F.col("qty_requested").cast("long").alias("inscor__Quantity_Requested__c"),
+            F.substring("lead_time", 1, LEAD_TIME_LENGTH).alias("inscor__Lead_Time__c"),
+            F.col("date_due").try_cast("timestamp").alias("inscor__Quote_Due__c"),
+            F.col("__pid").alias("inscor__Product__c"),
+            F.col("__audit").alias("inscor__Internal_Comments_rt__c")]
+
+
 def quote_from_targets(spark: SparkSession, targets: DataFrame, products: DataFrame, out_dir: str,
                        header: dict[str, str | None] | None = None, job_prefix: str = "quote") -> DataFrame:
     """Create missing products, one quote header and one quote line per target row.
@@ -444,13 +453,7 @@ def quote_from_targets(spark: SparkSession, targets: DataFrame, products: DataFr
     resolved = audited.join(name_map, audited["ref_pn"] == name_map["__pn"], "left")
     write_parquet(resolved.where(F.col("__pid").isNull()).select(*TARGET_LIST_COLUMNS), f"{out_dir}/rejects")
     lines = resolved.where(F.col("__pid").isNotNull()).join(F.broadcast(header_id), F.lit(True)).select(
-        F.col("bid_number").alias("inscor__Customer_Reference_Line__c"),
-        F.col("qty_requested").cast("long").alias("inscor__Quantity_Requested__c"),
-        F.substring("lead_time", 1, LEAD_TIME_LENGTH).alias("inscor__Lead_Time__c"),
-        F.col("date_due").try_cast("timestamp").alias("inscor__Quote_Due__c"),
-        F.col("__pid").alias("inscor__Product__c"),
-        F.col("__audit").alias("inscor__Internal_Comments_rt__c"),
-        "inscor__Customer_Quote__c", F.col("bid_number").alias("_row_id"))
+        *quote_line_fields(), "inscor__Customer_Quote__c", F.col("bid_number").alias("_row_id"))
     line_obj = ObjectTable(name="inscor__Customer_Quote_Line__c", id_prefix="a0R", modified_col=None)
     line_table = lines.limit(0).drop("_row_id").select(F.lit(None).cast("string").alias("Id"), "*",
                                                        F.lit(False).alias("IsDeleted"))
