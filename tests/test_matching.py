@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from tidemark.functions.similarity import name_score, sorted_tokens, token_set
-from tidemark.operators.matching import THRESHOLD, TOP_K, connected_components, fuzzy_matches, name_forms
+from tidemark.operators.matching import THRESHOLD, TOP_K, _containment_candidates, connected_components, fuzzy_matches, name_forms
 
 # Invented company names covering reordered words, dropped letters, case, suffixes,
 # short names contained in longer ones and names that normalize alike.
@@ -67,6 +67,35 @@ def test_blocked_equals_all_pairs_random(spark, phrases, seed):
     assert _set(fuzzy_matches(df, "AccountName")) == _set(all_pairs_matches(df, "AccountName"))
 
 
+def test_blocked_equals_all_pairs_on_edited_names(spark):
+    """Names made up at every length, each with copies of one to four edits, and lists of many words."""
+    rng = random.Random(5)
+    letters, names = "abcdefg ", []
+    for length in range(7, 45):
+        own = "".join(rng.choices(letters, k=length))
+        for edits in range(5):
+            text = list(own)
+            for _ in range(edits):
+                at = rng.randrange(len(text))
+                text[at:at + 1] = rng.choice([[], [rng.choice(letters)], [text[at], rng.choice(letters)]])
+            names.append("".join(text))
+    words = [f"w{i}" for i in range(16)]
+    names += [" ".join(rng.sample(words, k)) for k in (11, 12, 13, 14, 15, 16)] + ["w1", "w1 w", "w2 w2", "w2"]
+    df = spark.createDataFrame([(n,) for n in names], "AccountName string")
+    found = _set(fuzzy_matches(df, "AccountName", top_k=300))
+    assert found == _set(all_pairs_matches(df, "AccountName", top_k=300)) and len(found) > 150
+
+
+def test_names_are_never_broadcast(spark, capsys):
+    """Spark takes the exploded grams of all names for small, so it must not choose to send them through the driver."""
+    names = spark.createDataFrame([(n,) for n in NAMES], "AccountName string")
+    forms = name_forms(names, "AccountName").select("norm", F.length("norm").alias("len"), token_set("norm").alias("tokens")).checkpoint()
+    fuzzy_matches(names, "AccountName").explain()
+    _containment_candidates(forms).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_matches_have_at_most_four_per_name_and_no_self(spark):
     names = spark.createDataFrame([(f"Acme Widgets{' ' * i}",) for i in range(8)] + [("ACME widgets",)],
                                   "AccountName string")
