@@ -20,11 +20,12 @@ def merge_accounts(spark: SparkSession, accounts: DataFrame, contacts: DataFrame
     the group's rows, column by column. ``names`` counts the group's distinct names, ``contacts`` the contacts that carry one. Accounts without a name are left out.
     Writes ``merged_names/`` (each name with the one that stays) and ``contacts/`` (all contacts, with each merged name replaced)."""
     carried = contacts.where(F.col("AccountName").isNotNull()).groupBy(F.col("AccountName").alias("name")).agg(F.count(F.lit(1)).alias("contacts"))
-    names = name_groups(accounts, "AccountName").join(carried, "name", "left").withColumn("contacts", F.coalesce("contacts", F.lit(0)))
+    # Both sides of these joins can have every account, and few columns of a wide file look small to Spark: merged, never broadcast.
+    names = name_groups(accounts, "AccountName").hint("merge").join(carried, "name", "left").withColumn("contacts", F.coalesce("contacts", F.lit(0)))
     write_parquet(names, f"{out_dir}/names")
     names = spark.read.parquet(f"{out_dir}/names")
     groups = names.groupBy("grp").agg(F.min(F.struct(-F.col("contacts"), "name"))["name"].alias("AccountName"), F.count(F.lit(1)).alias("names"), F.sum("contacts").alias("contacts"))
-    write_parquet(names.join(groups.select("grp", "AccountName"), "grp").select("name", "AccountName"), f"{out_dir}/merged_names")
+    write_parquet(names.hint("merge").join(groups.select("grp", "AccountName"), "grp").select("name", "AccountName"), f"{out_dir}/merged_names")
     stays = spark.read.parquet(f"{out_dir}/merged_names")
 
     renamed = contacts.join(stays.where("name != AccountName").select("name", F.col("AccountName").alias("_stays")), contacts["AccountName"] == F.col("name"), "left")
@@ -33,8 +34,8 @@ def merge_accounts(spark: SparkSession, accounts: DataFrame, contacts: DataFrame
     # Rows repeat: each distinct one is counted first, so an account with very many rows reaches its group as a few.
     details = ACCOUNT_COLUMNS[1:]
     rows = accounts.where(F.col("AccountName").isNotNull()).groupBy(*ACCOUNT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumnRenamed("AccountName", "name")
-    values = most_frequent_values(rows.join(stays, "name"), "AccountName", details, "copies")
-    return values.join(groups, "AccountName").select(*ACCOUNT_COLUMNS, "names", "contacts")
+    values = most_frequent_values(rows.hint("merge").join(stays, "name"), "AccountName", details, "copies")
+    return values.hint("merge").join(groups, "AccountName").select(*ACCOUNT_COLUMNS, "names", "contacts")
 
 
 def account_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
