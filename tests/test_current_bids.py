@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import types as T
+
 from tidemark.session import new_run_dir
+from tidemark.streaming.buckets import BucketTable
 from tidemark.streaming.current_bids import keep_bids_current
 
 #: Pages made up for this test: bid numbers repeat within and across them.
@@ -33,3 +36,14 @@ def test_any_arrival_gives_the_same_bids(spark, tmp_path):
             (landing / f"later-{i}.json").write_text(json.dumps(page))
         assert _rows(keep_bids_current(spark, str(landing), out, buckets=3, max_files_per_trigger=2)) == expected
         assert [tuple(r)[:4] for r in spark.read.parquet(f"{out}/rejects").collect()] == [("c", 1, "Request failed", "busy")]
+
+
+def test_present_rows_are_read_from_their_newest_folders_only(spark):
+    table = BucketTable(spark, f"{new_run_dir(spark, 'test')}/rows", T.StructType([T.StructField("id", T.StringType())]), "id", 1)
+    for batch_id in range(3):
+        table.write(spark.createDataFrame([(f"{batch_id}",)], "id string"), batch_id, [0])
+    present = table.read()
+    assert [r.id for r in present.collect()] == ["2"]
+    assert len(present.inputFiles()) == 1
+    table.write(spark.createDataFrame([], "id string"), 3, [0])
+    assert table.read().isEmpty() and table.read(before=0).isEmpty()

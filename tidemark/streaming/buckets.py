@@ -41,10 +41,15 @@ class BucketTable:
         numbers = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
         numbers.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/touched/batch_id={batch_id}")
 
-    def _stored(self, part: str, schema: T.StructType) -> DataFrame:
+    def _stored(self, part: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
+        """What all batches, or only ``batches``, wrote. The folders of others are not even listed."""
         places = T.StructType([*schema, *([] if "bucket" in schema.fieldNames() else [T.StructField("bucket", T.IntegerType())]), T.StructField("batch_id", T.LongType())])
+        if batches == []:
+            return self.spark.createDataFrame([], places)
+        folder = f"{self.path}/{part}"
+        folders = [folder] if batches is None else [f"{folder}/batch_id={b}" for b in batches]
         try:
-            return self.spark.read.schema(places).parquet(f"{self.path}/{part}").select(*places.fieldNames())
+            return self.spark.read.schema(places).option("basePath", folder).parquet(*folders).select(*places.fieldNames())
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -59,7 +64,7 @@ class BucketTable:
             if buckets is None or bucket in buckets:
                 newest.setdefault(batch_id, []).append(bucket)
         present = [(F.col("batch_id") == batch_id) & F.col("bucket").isin(own) for batch_id, own in newest.items()]
-        return self._stored("rows", self.schema).where(reduce(Column.__or__, present, F.lit(False))).select(*self.schema.fieldNames())
+        return self._stored("rows", self.schema, sorted(newest)).where(reduce(Column.__or__, present, F.lit(False))).select(*self.schema.fieldNames())
 
     def read_all_batches(self, upto: int, buckets: list[int]) -> DataFrame:
         """Whatever any batch up to ``upto`` wrote to ``buckets``: for tables to which batches only add."""

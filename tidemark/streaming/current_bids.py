@@ -21,6 +21,9 @@ _NEWEST = T.StructType([T.StructField("fetched_at", T.TimestampType()), T.Struct
 STATE = T.StructType([T.StructField("bidNumber", T.StringType()), T.StructField("newest", _NEWEST), T.StructField("first_fetched_at", T.TimestampType()),
                       T.StructField("last_fetched_at", T.TimestampType()), T.StructField("copies", T.LongType())])
 
+#: Tasks that list the files of a batch.
+LISTING_TASKS = 32
+
 
 def bid_copies(pages: DataFrame) -> DataFrame:
     """Each numbered bid on each successful page, as a state of one copy."""
@@ -53,5 +56,12 @@ def keep_bids_current(spark: SparkSession, path: str, out_dir: str, buckets: int
         table.write(merged(table.read(batch_id, touched).unionByName(new)), batch_id, touched)
         batch.unpersist()
 
-    run_stream(pages, out_dir, handle)
+    # Spark lists a batch's files by a task for each, and every task reports to the driver: a few tasks list them as well.
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, LISTING_TASKS)
+    try:
+        run_stream(pages, out_dir, handle)
+    finally:
+        spark.conf.set(tasks, before)
     return table.read().select("bidNumber", *[F.col("newest.bid")[f].alias(f) for f in _VALUES.fieldNames()], "first_fetched_at", "last_fetched_at", "copies")
