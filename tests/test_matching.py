@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from tidemark.functions.similarity import name_score, sorted_tokens, token_set
 from tidemark.operators.matching import THRESHOLD, TOP_K, _containment_candidates, connected_components, fuzzy_matches, name_forms
+from tidemark.plans.accounts import duplicate_clusters
 
 # Invented company names covering reordered words, dropped letters, case, suffixes,
 # short names contained in longer ones and names that normalize alike.
@@ -133,3 +134,14 @@ def test_connected_components_long_chain_and_union_find(spark):
     want = {n: find(n) for e in edges for n in e}
     df = spark.createDataFrame(edges, "src string, dst string")
     assert {r.node: r.component for r in connected_components(df).collect()} == want
+
+
+def test_clusters_are_found_without_broadcasts(spark):
+    """With no size allowed for a broadcast, any that a round or the cluster sizes still made would fail."""
+    matches = spark.createDataFrame([("a", "b"), ("b", "c"), ("e", "d")], "AccountName string, Match string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = _set(duplicate_clusters(matches))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 2), ("e", "d", 2)}

@@ -204,6 +204,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels, then jumps to its label's label (pointer jumping), which halves
     long chains each round. Rounds stop when no label changes; each round's
     labels are checkpointed to the session's checkpoint folder to bound lineage.
+    The joins merge, since each round has several of them and even a small table with
+    text keys takes tens of MB of the driver's memory when it is broadcast.
     Raises if the labels have not settled after ``max_iterations`` rounds, rather
     than return a partial answer."""
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")) \
@@ -211,12 +213,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         .where(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
-        pushed = both.join(labels, both["u"] == labels["node"]).select(F.col("v").alias("node"), "label")
+        pushed = both.hint("merge").join(labels, both["u"] == labels["node"]).select(F.col("v").alias("node"), "label")
         spread = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
-        jumped = spread.join(parent, spread["label"] == parent["__p"], "left") \
+        jumped = spread.hint("merge").join(parent, spread["label"] == parent["__p"], "left") \
             .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
+        changed = jumped.hint("merge").join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:

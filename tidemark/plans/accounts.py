@@ -25,7 +25,7 @@ def duplicate_clusters(matches: DataFrame) -> DataFrame:
     """Connected components of the match pairs, as ``(AccountName, cluster_id, size)``."""
     comp = connected_components(matches, "AccountName", "Match")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(
+    return comp.hint("merge").join(sizes, "component").select(
         F.col("node").alias("AccountName"), F.col("component").alias("cluster_id"), F.col("size").cast("long"))
 
 
